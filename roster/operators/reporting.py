@@ -44,3 +44,17 @@ def band(value: Column, edges: Sequence[tuple[str, float | None]], unknown: str
         label = F.when(value.isNull(), F.lit(unknown)).otherwise(label)
         order = F.when(value.isNull(), F.lit(len(edges) + 1)).otherwise(order)
     return label, order.cast("int")
+
+
+def key_set_diff(a: DataFrame, b: DataFrame, key: str, a_label: str, b_label: str) -> DataFrame:
+    """Each key of A or B with the side it is on: 'both', ``a_label`` or ``b_label``.
+
+    One full outer join of the two distinct key sets.
+    """
+    ka = a.select(F.col(key).alias("_a")).distinct()
+    kb = b.select(F.col(key).alias("_b")).distinct()
+    j = ka.join(kb, ka["_a"] == kb["_b"], "full_outer")
+    side = F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), F.lit("both")).when(
+        F.col("_a").isNotNull(), F.lit(a_label)
+    ).otherwise(F.lit(b_label))
+    return j.select(F.coalesce("_a", "_b").alias(key), side.alias("side"))

@@ -352,35 +352,31 @@ def run_start_of_last(
 def asof_merge(
     sides: dict[str, DataFrame],
     keys: Sequence[str],
-    dates: dict[str, str],
+    date_col: str,
     date_out: str = "effective_date",
 ) -> DataFrame:
-    """One row per key and date found on any side, with each side's row in force.
-
-    Each side holds at most one row per key and date.  For every date that
-    appears on some side, the result carries the latest row of every side
-    dated on or before it (a struct column per side, NULL before the side's
-    first row).  One union, one window per key: the change-date spine and the
-    as-of lookups come out of the same sort.
+    """One row per key and date found on any side, with each carried column in force.
+
+    Each side is a DataFrame with the keys, ``date_col`` and one or more struct
+    columns (NULL where the row does not set that column).  Each side holds at
+    most one row per key and date.  For every date on some side, the result
+    carries the latest non-NULL value of every struct column dated on or before
+    it.  One union, one window per key: the change-date spine and all as-of
+    lookups come out of the same sort.
     """
-    names = list(sides)
-    types = {n: sides[n].select(F.struct(*[F.col(c) for c in sides[n].columns]).alias("s")).schema["s"].dataType for n in names}
     stacked = None
-    for i, n in enumerate(names):
-        r = sides[n]
-        part = r.select(
-            *[F.col(k) for k in keys],
-            F.col(dates[n]).alias(date_out),
-            F.lit(i).alias("_tag"),
-            *[
-                (F.struct(*[F.col(c) for c in r.columns]) if m == n else F.lit(None).cast(types[m])).alias(m)
-                for m in names
-            ],
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
+    carried: list[str] = []
+    for i, (name, df) in enumerate(sides.items()):
+        cols = [c for c in df.columns if c not in (*keys, date_col)]
+        carried += [c for c in cols if c not in carried]
+        part = df.select(*keys, F.col(date_col).alias(date_out), F.lit(i).alias("_tag"), *cols)
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
     run = Window.partitionBy(*keys).orderBy(F.col(date_out), F.col("_tag")).rowsBetween(_UNBOUNDED, Window.currentRow)
-    carried = stacked.select(
-        *keys, date_out, "_tag", *[F.last(F.col(n), ignorenulls=True).over(run).alias(n) for n in names]
-    )
     last_of_day = Window.partitionBy(*keys, date_out).orderBy(F.col("_tag").desc())
-    return carried.withColumn("_rn", F.row_number().over(last_of_day)).filter(F.col("_rn") == 1).drop("_rn", "_tag")
+    out = stacked.select(
+        *keys,
+        date_out,
+        F.row_number().over(last_of_day).alias("_rn"),
+        *[F.last(F.col(n), ignorenulls=True).over(run).alias(n) for n in carried],
+    )
+    return out.filter(F.col("_rn") == 1).drop("_rn")

@@ -78,17 +78,21 @@ def worker_job_frame(
     Columns: the dimension columns plus structs ``job``, ``pay``, ``cc``,
     ``co``, ``sup`` (the source rows in force) used by the movement measures.
     """
-    hist = job_history(worker_job, rescinds, cutoff=cutoff).select("employee_id", *JOB_FIELDS)
-    pay = pay_winners(worker_compensation, rescinds, cutoff).select("employee_id", *PAY_FIELDS)
-    org = org_winners(worker_organization, rescinds, cutoff).select(
-        "employee_id", "org_type", "transaction_effective_date", "organization_id"
+    hist = job_history(worker_job, rescinds, cutoff=cutoff)
+    job = hist.select("employee_id", "transaction_effective_date", F.struct(*JOB_FIELDS).alias("job"))
+    pay = pay_winners(worker_compensation, rescinds, cutoff)
+    pay = pay.select("employee_id", "transaction_effective_date", F.struct(*PAY_FIELDS).alias("pay"))
+    org = org_winners(worker_organization, rescinds, cutoff)
+    org_ids = {"cc": "Cost Center", "co": "Company", "sup": "Supervisory"}
+    org = org.select(
+        "employee_id",
+        "transaction_effective_date",
+        *[
+            F.when(F.col("org_type") == kind, F.struct(F.col("organization_id"))).alias(name)
+            for name, kind in org_ids.items()
+        ],
     )
-
-    def org_side(kind: str) -> DataFrame:
-        return org.filter(F.col("org_type") == kind).drop("org_type")
-
-    sides = {"job": hist, "pay": pay, "cc": org_side("Cost Center"), "co": org_side("Company"), "sup": org_side("Supervisory")}
-    merged = asof_merge(sides, ["employee_id"], {n: "transaction_effective_date" for n in sides})
+    merged = asof_merge({"job": job, "pay": pay, "org": org}, ["employee_id"], "transaction_effective_date")
     d = F.col("effective_date")
     out = merged.select(
         "employee_id",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roster.functions.codes import clean_text, code_key
+from roster.functions.codes import code_key
 from roster.functions.dates import age_band, completed_years, generation
 from roster.functions.numeric import pct, round_half_up
-from roster.operators.reporting import band, share_of_group, top_k
+from roster.operators.reporting import band, key_set_diff, share_of_group, top_k
 from roster.plans import AS_OF
 from roster.plans.facts import ALL_MEASURES, headcount_frame, movement_frame
 from roster.plans.source_layer import current_job_rows, job_history, pay_winners
@@ -563,5 +563,13 @@ def map_status_codes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-_unused = clean_text
+def feed_key_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Worker keys of the job feed against the profile feed: in both, or only in one."""
+    t = Tables(spark, root)
+    return key_set_diff(
+        t.worker_job.select(F.col("employee_id").alias("worker_id")),
+        t.worker_profile.select("worker_id"),
+        "worker_id",
+        "only_job",
+        "only_profile",
+    )
