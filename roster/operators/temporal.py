@@ -371,8 +371,10 @@ def asof_merge(
         carried += [c for c in cols if c not in carried]
         part = df.select(*keys, F.col(date_col).alias(date_out), F.lit(i).alias("_tag"), *cols)
         stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
-    run = Window.partitionBy(*keys).orderBy(F.col(date_out), F.col("_tag")).rowsBetween(_UNBOUNDED, Window.currentRow)
-    last_of_day = Window.partitionBy(*keys, date_out).orderBy(F.col("_tag").desc())
+    # A range frame makes all rows of one date peers, so every row of that date
+    # sees every same-day value; each column is set by at most one row a day.
+    run = Window.partitionBy(*keys).orderBy(F.col(date_out)).rangeBetween(_UNBOUNDED, Window.currentRow)
+    last_of_day = Window.partitionBy(*keys, date_out).orderBy(F.col("_tag"))
     out = stacked.select(
         *keys,
         date_out,

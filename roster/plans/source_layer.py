@@ -273,6 +273,27 @@ def workers_in_force(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def build_worker_status_dimension(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Status, service and termination attributes of each winning job row, with intervals."""
+    from roster.functions.codes import canonical_status
+
+    t = Tables(spark, root)
+    return job_history(t.worker_job, t.rescinds, as_of).select(
+        "employee_id",
+        "effective_from",
+        "effective_to",
+        "status_code",
+        canonical_status(F.col("worker_status")).alias("worker_status"),
+        "hire_date",
+        "original_hire_date",
+        "termination_date",
+        "pay_through_date",
+        "primary_termination_reason",
+        "primary_termination_category",
+        "retired",
+    )
+
+
 def change_date_spine(spark: SparkSession, root: str) -> DataFrame:
     """All dates on which a worker's job, pay or organization changed."""
     t = Tables(spark, root)

@@ -281,14 +281,16 @@ def _pay_aggs() -> list:
 def pay_by_grade_frame(t: Tables) -> DataFrame:
     rows = _current_with_pay(t)
     agg = rows.groupBy(F.col("compensation_grade_proposed").alias("grade")).agg(*_pay_aggs())
+    ranges = F.struct(
+        F.col("pay_range_minimjum").alias("range_minimum"),
+        F.col("pay_range_midpoint").alias("range_midpoint"),
+        F.col("pay_range_maximum").alias("range_maximum"),
+    )
     grades = (
-        _drop(t, "grade_profiles", "grade_id")
-        .select(
-            F.col("grade_id"),
-            F.col("pay_range_minimjum").alias("range_minimum"),
-            F.col("pay_range_midpoint").alias("range_midpoint"),
-            F.col("pay_range_maximum").alias("range_maximum"),
-        )
+        t.drop("grade_profiles", REPORT_DROP)
+        .groupBy("grade_id")
+        .agg(F.min_by(ranges, F.col("grade_profile_id")).alias("r"))
+        .select("grade_id", "r.*")
     )
     out = agg.join(grades, agg["grade"] == grades["grade_id"], "left")
     return out.select("grade", "workers", "avg_pay", "min_pay", "max_pay", "range_minimum", "range_midpoint", "range_maximum")
