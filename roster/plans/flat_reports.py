@@ -186,12 +186,13 @@ def erase_employees(spark: SparkSession, root: str, prefix: str = "Ka") -> DataF
         ids,
         {"employees": ["manager_employee_id"], "employee_transactions": ["prior_manager_id", "new_manager_id"]},
     )
-    parts = []
+    parts = None
     for name in tables:
-        before = tables[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        kept = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(before.crossJoin(kept).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
-    out = parts[0].unionByName(parts[1])
+        before = tables[name].agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(name))
+        kept = after[name].agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
+        both = before.unionByName(kept, allowMissingColumns=True)
+        parts = both if parts is None else parts.unionByName(both)
+    out = parts.groupBy("table_name").agg(F.max("rows_before").alias("rows_before"), F.max("rows_after").alias("rows_after"))
     return out.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 

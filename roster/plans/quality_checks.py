@@ -49,9 +49,11 @@ def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
         F.col("rows").cast("string").alias("actual_value"),
         F.concat(F.col("layer"), F.lit(" table")).alias("details"),
     )
-    job = counts.filter(F.col("table_name") == "worker_job").select(F.col("rows").alias("_job"))
-    org = counts.filter(F.col("table_name") == "worker_organization").select(F.col("rows").alias("_org"))
-    ratio = job.join(org, how="inner").select(
+    pair = counts.filter(F.col("table_name").isin("worker_job", "worker_organization")).agg(
+        F.max(F.when(F.col("table_name") == "worker_job", F.col("rows"))).alias("_job"),
+        F.max(F.when(F.col("table_name") == "worker_organization", F.col("rows"))).alias("_org"),
+    )
+    ratio = pair.select(
         F.lit("org_rows_three_per_job").alias("test_name"),
         F.when(F.col("_org") == 3 * F.col("_job"), "PASS").otherwise("FAIL").alias("status"),
         (3 * F.col("_job")).cast("string").alias("expected_value"),

@@ -57,7 +57,10 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("supervisory_organization").alias("department_count"),
     )
     moves = _movement(t).agg(F.count(F.lit(1)).alias("movement_rows"))
-    out = latest.join(summary, "latest_snapshot_date", "left").join(moves, how="left")
+    head = latest.join(summary, "latest_snapshot_date", "left")
+    out = head.unionByName(moves, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ["latest_snapshot_date", "headcount", "movement_rows", "avg_base_pay", "company_count", "department_count"]]
+    )
     return out.select(
         "latest_snapshot_date",
         F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount"),
@@ -175,8 +178,9 @@ def turnover_promotion_rates(spark: SparkSession, root: str, year: int = 2025) -
         F.sum("headcount").alias("month_headcount"), F.max("snapshot_date").alias("_sd")
     )
     month_end = month_end.filter(F.col("_sd") == F.last_day("month"))
-    latest = _latest_active(fact).agg(F.countDistinct("employee_id").alias("latest_headcount"))
-    out = _months_2025(spark, year).join(sums, "month", "left").join(month_end, "month", "left").join(latest, how="left")
+    latest = _latest_active(fact).agg(F.countDistinct("employee_id").alias("n")).first()["n"]
+    out = _months_2025(spark, year).join(sums, "month", "left").join(month_end, "month", "left")
+    out = out.withColumn("latest_headcount", F.lit(latest).cast("bigint"))
     hc = (
         F.when(F.coalesce(F.col("month_headcount"), F.lit(0)) > 0, F.col("month_headcount"))
         .when(F.coalesce(F.col("latest_headcount"), F.lit(0)) > 0, F.col("latest_headcount"))
