@@ -58,14 +58,10 @@ def parse_position_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(~F.col("_field_count_ok"), F.lit("field_count")).when(
         raw_date.isNotNull() & parsed.isNull(), F.lit("bad_date")
     )
-    return rows.select(
-        "source_file_name",
-        "dt",
-        "line_number",
-        "line",
-        *[(parsed if c == "effective_date" else field[c]).alias(c) for c in POSITION_FIELDS],
-        reason.alias("reject_reason"),
-    )
+    record = F.struct(*[(parsed if c == "effective_date" else field[c]).alias(c) for c in POSITION_FIELDS], reason.alias("reject_reason"))
+    # The record is produced by a generator: filters on its fields stay above
+    # it, so the line is split and bound once rather than once per reference.
+    return rows.select("source_file_name", "dt", "line_number", "line", F.inline(F.array(record)))
 
 
 def stamp_audit(df: DataFrame, batch_id: str, ts: _dt.datetime | None = None) -> DataFrame:
