@@ -239,52 +239,47 @@ def interval_overlap_join(
     and ``r``.  A left interval that overlaps nothing gives one row with its
     own bounds and ``r`` NULL.
 
-    Implementation: a sweep.  Every start and every day after an end on
-    either side is a breakpoint; the rows in force at each breakpoint are
-    carried forward with ``asof_join`` and consecutive breakpoints bound the
+    Implementation: a sweep.  Every start, and every day after an end, on
+    either side is a breakpoint; each side is read once, as its start rows
+    (carrying the row) and end markers.  ``asof_merge`` carries the rows in
+    force to every breakpoint, and consecutive breakpoints bound the
     segments.  No pair of rows of a key is ever enumerated.
     """
     k = list(keys)
-    lcols = [c for c in left.columns]
-    rcols = [c for c in right.columns]
-    points = (
-        left.select(*k, F.col(left_from).alias("_b"))
-        .unionByName(left.select(*k, F.date_add(F.col(left_to), 1).alias("_b")))
-        .unionByName(right.select(*k, F.col(right_from).alias("_b")))
-        .unionByName(right.select(*k, F.date_add(F.col(right_to), 1).alias("_b")))
-        .filter(F.col("_b").isNotNull())
-        .distinct()
-    )
-    lside = left.select(*k, F.col(left_from).alias("_lf"), F.struct(*[F.col(c) for c in lcols]).alias("l"))
-    rside = right.select(*k, F.col(right_from).alias("_rf"), F.struct(*[F.col(c) for c in rcols]).alias("r"))
-    carried = asof_join(points, {"lw": lside, "rw": rside}, k, "_b", {"lw": "_lf", "rw": "_rf"})
-    l_in = F.col("lw").isNotNull() & (F.col("_b") <= F.col(f"lw.l.{left_to}"))
-    r_in = F.col("rw").isNotNull() & (F.col("_b") <= F.col(f"rw.r.{right_to}"))
-    seg = carried.select(
-        *k,
-        F.col("_b"),
-        F.when(l_in, F.col("lw.l")).alias("l"),
-        F.when(r_in, F.col("rw.r")).alias("r"),
-    )
+
+    def side(df: DataFrame, f: str, t: str, name: str) -> DataFrame:
+        row = F.struct(*[F.col(c) for c in df.columns])
+        marks = F.array(
+            F.struct(F.col(f).alias("_b"), row.alias(name)),
+            F.struct(F.date_add(F.col(t), 1).alias("_b"), F.lit(None).cast(row_type(df)).alias(name)),
+        )
+        return df.select(*k, F.inline(marks)).filter(F.col("_b").isNotNull())
+
+    def row_type(df: DataFrame):
+        return df.select(F.struct(*[F.col(c) for c in df.columns]).alias("s")).schema["s"].dataType
+
+    merged = asof_merge({"l": side(left, left_from, left_to, "l"), "r": side(right, right_from, right_to, "r")}, k, "_b", "_b")
+    l_in = F.col("l").isNotNull() & (F.col("_b") <= F.col(f"l.{left_to}"))
+    r_in = F.col("r").isNotNull() & (F.col("_b") <= F.col(f"r.{right_to}"))
+    seg = merged.select(*k, "_b", F.when(l_in, F.col("l")).alias("l"), F.when(r_in, F.col("r")).alias("r"))
     w = Window.partitionBy(*k).orderBy("_b")
-    seg = seg.withColumn("_next", F.lead("_b").over(w))
-    seg = seg.filter(F.col("l").isNotNull())
-    end = F.least(
-        F.coalesce(F.date_sub(F.col("_next"), 1), F.to_date(F.lit(OPEN_END))),
-        F.col(f"l.{left_to}"),
+    seg = seg.withColumn("_next", F.lead("_b").over(w)).filter(F.col("l").isNotNull())
+    per_left = Window.partitionBy(*k, F.col(f"l.{left_from}"))
+    seg = seg.select(
+        "*",
+        F.max(F.col("r").isNotNull()).over(per_left).alias("_any"),
+        F.row_number().over(per_left.orderBy("_b")).alias("_nth"),
     )
-    seg = seg.withColumn("overlap_from", F.col("_b")).withColumn("overlap_to", end)
-    lw = Window.partitionBy(*k, F.col(f"l.{left_from}"))
-    seg = seg.withColumn("_any", F.max(F.col("r").isNotNull()).over(lw))
-    hits = seg.filter(F.col("r").isNotNull())
-    misses = (
-        seg.filter(~F.col("_any"))
-        .withColumn("overlap_from", F.col(f"l.{left_from}"))
-        .withColumn("overlap_to", F.col(f"l.{left_to}"))
-        .dropDuplicates([*k, "overlap_from"])
+    hit = F.col("r").isNotNull()
+    keep = hit | (~F.col("_any") & (F.col("_nth") == 1))
+    seg_end = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.to_date(F.lit(OPEN_END))), F.col(f"l.{left_to}"))
+    return seg.filter(keep).select(
+        *k,
+        F.when(hit, F.col("_b")).otherwise(F.col(f"l.{left_from}")).alias("overlap_from"),
+        F.when(hit, seg_end).otherwise(F.col(f"l.{left_to}")).alias("overlap_to"),
+        "l",
+        "r",
     )
-    out_cols = [*k, "overlap_from", "overlap_to", "l", "r"]
-    return hits.select(*out_cols).unionByName(misses.select(*out_cols))
 
 
 def fill_interval_gaps(
