@@ -92,7 +92,7 @@ def merge_drops(
 ) -> DataFrame:
     """Merge every dated drop of a reference feed in order, writing each state anew.
 
-    Only the list of drop dates reaches the driver.  Each state is written to
+    Only the list of drop dates reaches the Spark driver.  Each state is written to
     ``out_dir/state_<n>`` and re-read, so a merge never reads the location it
     writes and the plan does not grow with the number of drops.
     """

@@ -154,7 +154,7 @@ def _drop_presence(df: DataFrame, key: str) -> DataFrame:
 
 
 def check_scd2_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 invariants of the reference dimensions."""
+    """Type-2 invariants of the catalogue and position dimensions."""
     t = Tables(spark, root)
     accepted, _ = stage_lines(t.feed_lines)
     dims = [
