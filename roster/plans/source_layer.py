@@ -8,7 +8,7 @@ worker id (a pooled record) carries a large share of the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster import OPEN_END
@@ -20,7 +20,6 @@ from roster.operators.temporal import (
     drop_copies,
     effective_intervals,
     fill_interval_gaps,
-    flag_latest,
     interval_overlap_join,
     run_start_of_last,
 )
@@ -60,23 +59,50 @@ def job_source(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, c
     return job.join(winners, "transaction_wid", "left")
 
 
+def live_rows(txns: DataFrame, rescinds: DataFrame, table_code: str, cutoff: str | None, entry_col: str) -> DataFrame:
+    """Transactions (entered before ``cutoff``) that this feed's rescind list does not cancel.
+
+    An anti join against the rescind list reduced to one row per id; the
+    planner broadcasts the list when its size allows.
+    """
+    from roster.operators.temporal import rescind_moments
+
+    rows = known_before(txns, entry_col, cutoff)
+    r = rescind_moments(_rescinds(rescinds, cutoff), table_code)
+    return rows.join(r, rows["transaction_wid"] == r["workday_id"], "left_anti")
+
+
+def _winners(live: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """The first live row per key group by ``order``; re-sent copies collapse into it."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return live.select("*", F.row_number().over(w).alias("_rn")).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def job_history(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, cutoff: str | None = None) -> DataFrame:
     """Winning job rows: one per worker and business date, with intervals.
 
-    Adds ``effective_from``, ``effective_to``, ``status_code`` (at ``as_of``) and
-    ``is_current_job_row`` (latest row per worker, future-dated rows included)
-    to the winner's stored columns.
+    The winner of each (worker, business date) is the live row with the
+    latest entry time, then the lowest sequence number, then the lowest id.
+    Adds ``effective_from``, ``effective_to`` (day before the worker's next
+    winner, else 9999-12-31), ``status_code`` (at ``as_of``) and
+    ``is_current_job_row`` (latest row per worker, future-dated rows
+    included), all from one window over the worker's winners.
     """
-    job = known_before(worker_job, "transaction_entry_date", cutoff)
-    job = apply_rescinds(job, _rescinds(rescinds, cutoff), JOB_CODE)
-    keys = ["employee_id", "transaction_effective_date"]
-    job = annotate_corrections(job, keys, "transaction_entry_date", "sequence_number")
-    win = drop_copies(job.filter("is_winner"), keys, ["transaction_wid"])
-    win = win.drop("idp_max_entry_ts", "idp_min_seq_num", "is_winner", "idp_obsolete_date")
-    win = win.withColumn("effective_from", F.col("transaction_effective_date"))
-    win = effective_intervals(win, ["employee_id"], "effective_from", "effective_to")
-    win = flag_latest(win, ["employee_id"], [F.col("effective_from").desc()])
-    return win.withColumn("status_code", status_code(as_of=as_of))
+    live = live_rows(worker_job, rescinds, JOB_CODE, cutoff, "transaction_entry_date")
+    win = _winners(
+        live,
+        ["employee_id", "transaction_effective_date"],
+        [F.col("transaction_entry_date").desc(), F.col("sequence_number"), F.col("transaction_wid")],
+    )
+    per_worker = Window.partitionBy("employee_id").orderBy("transaction_effective_date")
+    nxt = F.lead("transaction_effective_date").over(per_worker)
+    return win.select(
+        *win.columns,
+        F.col("transaction_effective_date").alias("effective_from"),
+        F.coalesce(F.date_sub(nxt, 1), F.to_date(F.lit(OPEN_END))).alias("effective_to"),
+        nxt.isNull().alias("is_current_job_row"),
+        status_code(as_of=as_of).alias("status_code"),
+    )
 
 
 def in_force(history: DataFrame, as_of: str, from_col: str = "effective_from", to_col: str = "effective_to") -> DataFrame:
@@ -103,14 +129,15 @@ def comp_source(worker_compensation: DataFrame, rescinds: DataFrame, cutoff: str
 
 
 def pay_winners(worker_compensation: DataFrame, rescinds: DataFrame, cutoff: str | None = None) -> DataFrame:
-    """Winning pay rows (one per worker and date) with ``idp_calc_end_date``."""
-    pay = known_before(worker_compensation, "transaction_entry_moment", cutoff)
-    pay = apply_rescinds(pay, _rescinds(rescinds, cutoff), PAY_CODE)
-    keys = ["employee_id", "transaction_effective_date"]
-    pay = annotate_corrections(pay, keys, "transaction_entry_moment", None)
-    win = drop_copies(pay.filter("is_winner"), keys, ["transaction_wid"])
-    win = win.drop("idp_max_entry_ts", "is_winner", "idp_obsolete_date")
-    return effective_intervals(win, ["employee_id"], "transaction_effective_date", "idp_calc_end_date")
+    """Winning pay rows (one per worker and date: latest entry, then lowest id) with ``idp_calc_end_date``."""
+    live = live_rows(worker_compensation, rescinds, PAY_CODE, cutoff, "transaction_entry_moment")
+    win = _winners(
+        live,
+        ["employee_id", "transaction_effective_date"],
+        [F.col("transaction_entry_moment").desc(), F.col("transaction_wid")],
+    )
+    nxt = F.lead("transaction_effective_date").over(Window.partitionBy("employee_id").orderBy("transaction_effective_date"))
+    return win.select(*win.columns, F.coalesce(F.date_sub(nxt, 1), F.to_date(F.lit(OPEN_END))).alias("idp_calc_end_date"))
 
 
 # ----------------------------------------------------------- organization feed
@@ -134,15 +161,17 @@ def org_source(worker_organization: DataFrame, rescinds: DataFrame, cutoff: str
 
 
 def org_winners(worker_organization: DataFrame, rescinds: DataFrame, cutoff: str | None = None) -> DataFrame:
-    """Winning organization rows per worker, date and normalised type, with end dates."""
-    org = known_before(worker_organization, "transaction_entry_date", cutoff)
-    org = org.withColumn("org_type", org_type())
-    org = apply_rescinds(org, _rescinds(rescinds, cutoff), ORG_CODE)
-    keys = ["employee_id", "transaction_effective_date", "org_type"]
-    org = annotate_corrections(org, keys, "transaction_entry_date", "sequence_number")
-    win = drop_copies(org.filter("is_winner"), keys, ["transaction_wid", "organization_type"])
-    win = win.drop("idp_max_entry_ts", "idp_min_seq_num", "is_winner", "idp_obsolete_date")
-    return effective_intervals(win, ["employee_id", "org_type"], "transaction_effective_date", "idp_calc_end_date")
+    """Winning organization rows per worker, date and normalised type, with end dates per type."""
+    live = live_rows(worker_organization, rescinds, ORG_CODE, cutoff, "transaction_entry_date")
+    live = live.select("*", org_type().alias("org_type"))
+    win = _winners(
+        live,
+        ["employee_id", "transaction_effective_date", "org_type"],
+        [F.col("transaction_entry_date").desc(), F.col("sequence_number"), F.col("transaction_wid")],
+    )
+    per_type = Window.partitionBy("employee_id", "org_type").orderBy("transaction_effective_date")
+    nxt = F.lead("transaction_effective_date").over(per_type)
+    return win.select(*win.columns, F.coalesce(F.date_sub(nxt, 1), F.to_date(F.lit(OPEN_END))).alias("idp_calc_end_date"))
 
 
 def organization_wide(org_win: DataFrame) -> DataFrame:
