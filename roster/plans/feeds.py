@@ -225,15 +225,14 @@ def stage_incremental(lines: DataFrame, table: str) -> int:
     spark = lines.sparkSession
     done = completed_files(spark, table)
     todo = lines if done is None else lines.join(done.select("source_file_name"), "source_file_name", "left_anti")
-    files = [r[0] for r in todo.select("source_file_name").distinct().collect()]
-    if not files:
+    if todo.limit(1).count() == 0:
         return 0
     batch = uuid.uuid4().hex
     accepted, _ = stage_lines(todo, batch_id=batch)
     accepted.write.mode("errorifexists").parquet(f"{table}/batch={batch}")
-    log = spark.createDataFrame([(f, batch) for f in files], "source_file_name string, batch string")
-    log.write.mode("append").parquet(f"{table}/_completed")
-    return len(files)
+    files = todo.select("source_file_name").distinct().withColumn("batch", F.lit(batch))
+    files.write.mode("append").parquet(f"{table}/_completed")
+    return spark.read.parquet(f"{table}/_completed").filter(F.col("batch") == batch).count()
 
 
 def completed_files(spark: SparkSession, table: str) -> DataFrame | None:
