@@ -194,3 +194,11 @@ def test_month_end_spine_and_expansion(spark):
     assert sorted((r["k"], r["snapshot_date"].isoformat()) for r in out) == [
         ("E1", "2025-10-31"), ("E1", "2025-11-30"), ("E1", "2025-12-31")
     ]
+
+
+def test_prior_values_lag_within_key(spark):
+    from roster.operators.temporal import prior_values
+
+    df = spark.createDataFrame([("E1", 1, "a"), ("E1", 2, "b"), ("E2", 1, "c")], "k string, n int, v string")
+    got = {(r["k"], r["n"]): r["prior_v"] for r in prior_values(df, ["k"], ["n"], ["v"]).collect()}
+    assert got == {("E1", 1): None, ("E1", 2): "a", ("E2", 1): None}
