@@ -31,14 +31,26 @@ def _cut_at_repeat(path: Column, start: Column) -> Column:
     return F.when(first.isNull(), path).otherwise(F.slice(path, 1, first))
 
 
-def walk_ancestors(edges: DataFrame, node: str = "node", parent: str = "parent", keep_missing: bool = False) -> DataFrame:
-    """Full ancestor path of every node, nearest first.
+def walk_ancestors(
+    edges: DataFrame,
+    node: str = "node",
+    parent: str = "parent",
+    keep_missing: bool = False,
+    max_depth: int | None = None,
+) -> DataFrame:
+    """Ancestor path of every node, nearest first.
 
     ``edges`` has one row per node with its parent (NULL at a top).  Returns
     ``node``, ``parent``, ``has_parent_row``, ``path`` (array of ancestor ids,
     unbounded length) and ``cycle`` (the walk ended because the next node was
     already on the path).  With ``keep_missing`` a parent that has no row is
     listed as the last ancestor; without it the walk stops before it.
+
+    With ``max_depth`` the doubling stops once paths can hold that many
+    ancestors (about log2(max_depth) rounds) and paths are cut to it; the
+    ``cycle`` flag then covers cycles met within that depth only.  Without it
+    the walk runs until every path has ended, which detection of cycles and
+    over-deep chains needs.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -57,7 +69,7 @@ def walk_ancestors(edges: DataFrame, node: str = "node", parent: str = "parent",
         self_loop.alias("cycle"),
     ).checkpoint()
     length = 1
-    while state.filter("open").limit(1).count() > 0:
+    while (max_depth is None or length < max_depth) and state.filter("open").limit(1).count() > 0:
         b = state.select(
             F.col("node").alias("b_node"),
             F.col("path").alias("b_path"),
@@ -79,6 +91,8 @@ def walk_ancestors(edges: DataFrame, node: str = "node", parent: str = "parent",
             (F.col("cycle") | was_cut | (found & F.col("b_cycle"))).alias("cycle"),
         ).checkpoint()
         length *= 2
+    if max_depth is not None:
+        state = state.withColumn("path", F.slice("path", 1, max_depth))
     return state.drop("open")
 
 

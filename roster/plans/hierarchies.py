@@ -27,12 +27,12 @@ def _manager_edges(t: Tables, as_of: str = AS_OF) -> DataFrame:
     )
 
 
-def department_walk(t: Tables) -> DataFrame:
-    return walk_ancestors(_dept_edges(t), keep_missing=False)
+def department_walk(t: Tables, max_depth: int | None = LEVELS) -> DataFrame:
+    return walk_ancestors(_dept_edges(t), keep_missing=False, max_depth=max_depth)
 
 
-def manager_walk(t: Tables) -> DataFrame:
-    return walk_ancestors(_manager_edges(t), keep_missing=True)
+def manager_walk(t: Tables, max_depth: int | None = LEVELS) -> DataFrame:
+    return walk_ancestors(_manager_edges(t), keep_missing=True, max_depth=max_depth)
 
 
 def org_closure(walk: DataFrame) -> DataFrame:
@@ -114,7 +114,8 @@ def build_reporting_hierarchy(spark: SparkSession, root: str) -> DataFrame:
 def hierarchy_defects(spark: SparkSession, root: str) -> DataFrame:
     """Orphans, cycles and over-deep chains in the department and manager hierarchies."""
     t = Tables(spark, root)
-    return defects(department_walk(t), "department", LEVELS).unionByName(defects(manager_walk(t), "manager", LEVELS))
+    full_dept, full_mgr = department_walk(t, None), manager_walk(t, None)
+    return defects(full_dept, "department", LEVELS).unionByName(defects(full_mgr, "manager", LEVELS))
 
 
 def headcount_by_org_rollup(spark: SparkSession, root: str) -> DataFrame:
