@@ -9,6 +9,7 @@ from roster.functions.numeric import pct, round_half_up
 from roster.operators.reporting import band, share_of_group, top_k
 from roster.operators.temporal import effective_intervals
 from roster.plans import AS_OF
+from roster.session import run_dir
 from roster.sources.tables import Tables
 
 YEAR_START, YEAR_END = "2025-01-01", AS_OF
@@ -142,8 +143,15 @@ def retention_split(employees: DataFrame, transactions: DataFrame, as_of: str =
 
 
 def retention_archive_split(spark: SparkSession, root: str) -> DataFrame:
-    """Flat records past the seven-year retention period, and those to keep."""
+    """Flat records past the seven-year retention period, and those to keep.
+
+    Kept and archived rows of each table are written to separate tables; the
+    result labels every input row.
+    """
     t = Tables(spark, root)
+    out = run_dir(spark, "retention")
+    for name, part in retention_split(t.employees, t.employee_transactions).items():
+        part.write.mode("errorifexists").parquet(f"{out}/{name}")
     return retention_flags(t.employees, t.employee_transactions)
 
 
@@ -186,10 +194,12 @@ def erase_employees(spark: SparkSession, root: str, prefix: str = "Ka") -> DataF
         ids,
         {"employees": ["manager_employee_id"], "employee_transactions": ["prior_manager_id", "new_manager_id"]},
     )
+    out = run_dir(spark, "erasure")
     parts = None
     for name in tables:
+        after[name].write.mode("errorifexists").parquet(f"{out}/{name}")
         before = tables[name].agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(name))
-        kept = after[name].agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
+        kept = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
         both = before.unionByName(kept, allowMissingColumns=True)
         parts = both if parts is None else parts.unionByName(both)
     out = parts.groupBy("table_name").agg(F.max("rows_before").alias("rows_before"), F.max("rows_after").alias("rows_after"))
@@ -399,8 +409,10 @@ def page_rows(df: DataFrame, order: list[str], limit: int, offset: int) -> DataF
 def export_pages(spark: SparkSession, root: str, limit: int = 1000, offset: int = 5000) -> DataFrame:
     """One ordered page of the employee table for export in batches."""
     e = distinct_employees(Tables(spark, root).employees)
-    page = page_rows(e, ["employee_id"], limit, offset)
-    return page.select("row_number", "employee_id", "first_name", "last_name", "department")
+    page = page_rows(e, ["employee_id"], limit, offset).select("row_number", "employee_id", "first_name", "last_name", "department")
+    out = f"{run_dir(spark, 'export')}/employees_offset_{offset}"
+    page.coalesce(1).write.mode("errorifexists").option("header", True).option("maxRecordsPerFile", limit).csv(out)
+    return page
 
 
 def write_pages(df: DataFrame, order: list[str], path: str, limit: int) -> None:

@@ -17,6 +17,7 @@ from roster.plans.dimensions import (
 from roster.plans.facts import headcount_frame, movement_frame
 from roster.plans.feeds import stage_lines
 from roster.plans.source_layer import WINNING_COLUMNS, job_history
+from roster.session import run_dir
 from roster.sources.tables import LAYERS, Tables
 
 MATCH_THRESHOLD = 99.9
@@ -144,8 +145,12 @@ def foreign_key_checks(t: Tables, threshold: float = MATCH_THRESHOLD) -> tuple[D
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Populated, matched and orphan counts and match rate for each reference."""
-    summary, _ = foreign_key_checks(Tables(spark, root))
+    """Populated, matched and orphan counts and match rate for each reference.
+
+    The orphan values of every pair are written as a side table.
+    """
+    summary, orphans = foreign_key_checks(Tables(spark, root))
+    orphans.write.mode("errorifexists").parquet(f"{run_dir(spark, 'fk-orphans')}/orphans")
     return summary
 
 
@@ -290,24 +295,29 @@ def _as_results(df: DataFrame, category: str, name: F.Column) -> DataFrame:
 
 
 def suite_results(spark: SparkSession, root: str) -> DataFrame:
-    """Every check's tests as (category, test name, status)."""
+    """Every check's tests as (category, test name, status).
+
+    Each check is materialised on its own; a check that cannot run becomes a
+    single FAIL test named ``<category>_error`` instead of stopping the suite.
+    """
     c = F.col
-    parts = [
-        _as_results(check_row_counts(spark, root), "check_row_counts", c("test_name")),
-        _as_results(check_unique_keys(spark, root), "check_unique_keys", c("test_name")),
-        _as_results(check_completeness(spark, root), "check_completeness", F.concat_ws(".", "table_name", "column_name")),
-        _as_results(check_foreign_keys(spark, root), "check_foreign_keys", F.concat_ws("->", "child", "parent")),
-        _as_results(check_scd2_dimension(spark, root), "check_scd2_dimension", F.concat_ws(".", "dimension", "check")),
-        _as_results(check_rules(spark, root), "check_rules", c("rule_name")),
-        _as_results(
-            check_snapshots(spark, root), "check_snapshots", F.coalesce(c("snapshot_date").cast("string"), F.lit("snapshot_count"))
-        ),
-        _as_results(check_movement_invariants(spark, root), "check_movement_invariants", c("invariant")),
+    checks = [
+        ("check_row_counts", lambda: check_row_counts(spark, root), c("test_name")),
+        ("check_unique_keys", lambda: check_unique_keys(spark, root), c("test_name")),
+        ("check_completeness", lambda: check_completeness(spark, root), F.concat_ws(".", "table_name", "column_name")),
+        ("check_foreign_keys", lambda: foreign_key_checks(Tables(spark, root))[0], F.concat_ws("->", "child", "parent")),
+        ("check_scd2_dimension", lambda: check_scd2_dimension(spark, root), F.concat_ws(".", "dimension", "check")),
+        ("check_rules", lambda: check_rules(spark, root), c("rule_name")),
+        ("check_snapshots", lambda: check_snapshots(spark, root), F.coalesce(c("snapshot_date").cast("string"), F.lit("snapshot_count"))),
+        ("check_movement_invariants", lambda: check_movement_invariants(spark, root), c("invariant")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = []
+    for category, build, name in checks:
+        try:
+            rows += [(category, r["test_name"], r["status"]) for r in _as_results(build(), category, name).collect()]
+        except Exception as exc:
+            rows.append((category, f"{category}_error: {type(exc).__name__}", "FAIL"))
+    return spark.createDataFrame(rows, "test_category string, test_name string, status string")
 
 
 def summarize(results: DataFrame) -> DataFrame:
@@ -328,6 +338,9 @@ def summarize(results: DataFrame) -> DataFrame:
 
 
 def run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Run all checks; summarise passed and failed tests per category with the failures."""
+    """Run all checks, append their results with a run timestamp, and summarise them."""
     results = suite_results(spark, root)
+    results.withColumn("run_timestamp", F.current_timestamp()).write.mode("append").parquet(
+        f"{run_dir(spark, 'qa')}/qa_results"
+    )
     return summarize(results)
