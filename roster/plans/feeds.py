@@ -121,9 +121,24 @@ def stage_partition(lines: DataFrame, data_date: str) -> tuple[DataFrame, DataFr
     return stage_lines(lines.filter(F.col("dt") == F.to_date(F.lit(data_date))))
 
 
+def write_date_partition(accepted: DataFrame, rejects: DataFrame, table: str) -> None:
+    """Replace one date's staging partition (dynamic overwrite) and quarantine its rejects."""
+    spark = accepted.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    accepted.write.mode("overwrite").partitionBy("dt").parquet(f"{table}/accepted")
+    rejects.write.mode("overwrite").partitionBy("dt").parquet(f"{table}/rejects")
+
+
 def stage_feed_partition(spark: SparkSession, root: str, data_date: str = "2025-12-31") -> DataFrame:
-    """Staging rows of one data date's position drop, as a daily run would produce."""
-    accepted, _ = stage_partition(Tables(spark, root).feed_lines, data_date)
+    """Staging rows of one data date's position drop, as a daily run would produce.
+
+    Only that date's lines are read (the date filter reaches the scan); the
+    date's staging partition is replaced and its rejects quarantined.
+    """
+    accepted, rejects = stage_partition(Tables(spark, root).feed_lines, data_date)
+    table = f"{run_dir(spark, 'stg-position-daily')}/stg_position"
+    write_date_partition(accepted, rejects, table)
+    accepted = spark.read.parquet(f"{table}/accepted").filter(F.col("dt") == F.to_date(F.lit(data_date)))
     return accepted.select(
         "source_file_name",
         "dt",
