@@ -202,3 +202,11 @@ def test_prior_values_lag_within_key(spark):
     df = spark.createDataFrame([("E1", 1, "a"), ("E1", 2, "b"), ("E2", 1, "c")], "k string, n int, v string")
     got = {(r["k"], r["n"]): r["prior_v"] for r in prior_values(df, ["k"], ["n"], ["v"]).collect()}
     assert got == {("E1", 1): None, ("E1", 2): "a", ("E2", 1): None}
+
+
+def test_flag_latest_marks_exactly_one_row(spark):
+    from roster.operators.temporal import flag_latest
+
+    df = spark.createDataFrame([("E1", d("2024-01-01")), ("E1", d("2026-02-01")), ("E2", d("2024-05-01"))], "k string, f date")
+    got = {(r["k"], r["f"]): r["is_current_job_row"] for r in flag_latest(df, ["k"], [F.col("f").desc()]).collect()}
+    assert got == {("E1", d("2024-01-01")): False, ("E1", d("2026-02-01")): True, ("E2", d("2024-05-01")): True}
