@@ -41,6 +41,20 @@ def _rescinds(rescinds: DataFrame, cutoff: str | None) -> DataFrame:
     return known_before(rescinds, "rescinded_moment", cutoff)
 
 
+def _attach_end_dates(rows: DataFrame, group_keys: list[str], history_keys: list[str]) -> DataFrame:
+    """Add ``idp_calc_end_date`` to winning rows: the day before the next winner's date.
+
+    End dates are computed on the winners (one per group) and joined back on
+    the group keys, on which the annotated rows are already partitioned, so
+    only the small winners side is shuffled.
+    """
+    ends = effective_intervals(
+        rows.filter("is_winner").select(*group_keys), history_keys, "transaction_effective_date", "_end"
+    )
+    joined = rows.join(ends, list(group_keys), "left")
+    return joined.withColumn("idp_calc_end_date", F.when(F.col("is_winner"), F.col("_end"))).drop("_end")
+
+
 # ----------------------------------------------------------------- job feed
 def job_source(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, cutoff: str | None = None) -> DataFrame:
     """Every job transaction once, with rescind, correction, interval and status fields."""
@@ -50,13 +64,7 @@ def job_source(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, c
     job = annotate_corrections(job, keys, "transaction_entry_date", "sequence_number")
     job = drop_copies(job, keys, ["transaction_wid"])
     job = job.withColumn("idp_employee_status", status_code(as_of=as_of))
-    winners = effective_intervals(
-        job.filter("is_winner").select("transaction_wid", "employee_id", "transaction_effective_date"),
-        ["employee_id"],
-        "transaction_effective_date",
-        "idp_calc_end_date",
-    ).select("transaction_wid", "idp_calc_end_date")
-    return job.join(winners, "transaction_wid", "left")
+    return _attach_end_dates(job, keys, ["employee_id"])
 
 
 def live_rows(txns: DataFrame, rescinds: DataFrame, table_code: str, cutoff: str | None, entry_col: str) -> DataFrame:
@@ -119,13 +127,7 @@ def comp_source(worker_compensation: DataFrame, rescinds: DataFrame, cutoff: str
     keys = ["employee_id", "transaction_effective_date"]
     pay = annotate_corrections(pay, keys, "transaction_entry_moment", None)
     pay = drop_copies(pay, keys, ["transaction_wid"])
-    ends = effective_intervals(
-        pay.filter("is_winner").select("transaction_wid", "employee_id", "transaction_effective_date"),
-        ["employee_id"],
-        "transaction_effective_date",
-        "idp_calc_end_date",
-    ).select("transaction_wid", "idp_calc_end_date")
-    return pay.join(ends, "transaction_wid", "left")
+    return _attach_end_dates(pay, keys, ["employee_id"])
 
 
 def pay_winners(worker_compensation: DataFrame, rescinds: DataFrame, cutoff: str | None = None) -> DataFrame:
@@ -149,15 +151,7 @@ def org_source(worker_organization: DataFrame, rescinds: DataFrame, cutoff: str
     keys = ["employee_id", "transaction_effective_date", "org_type"]
     org = annotate_corrections(org, keys, "transaction_entry_date", "sequence_number")
     org = drop_copies(org, keys, ["transaction_wid", "organization_type"])
-    ends = effective_intervals(
-        org.filter("is_winner").select(
-            "transaction_wid", "organization_type", "employee_id", "org_type", "transaction_effective_date"
-        ),
-        ["employee_id", "org_type"],
-        "transaction_effective_date",
-        "idp_calc_end_date",
-    ).select("transaction_wid", "organization_type", "idp_calc_end_date")
-    return org.join(ends, ["transaction_wid", "organization_type"], "left")
+    return _attach_end_dates(org, keys, ["employee_id", "org_type"])
 
 
 def org_winners(worker_organization: DataFrame, rescinds: DataFrame, cutoff: str | None = None) -> DataFrame:
