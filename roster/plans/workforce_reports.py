@@ -10,7 +10,7 @@ from roster.functions.dates import age_band, completed_years, generation
 from roster.functions.numeric import pct, round_half_up
 from roster.operators.reporting import band, key_set_diff, share_of_group, top_k
 from roster.plans import AS_OF
-from roster.plans.facts import ALL_MEASURES, headcount_frame, movement_frame
+from roster.plans.facts import ALL_MEASURES, headcount_frame, movement_frame, worker_job_frame
 from roster.plans.source_layer import current_job_rows, job_history, pay_winners
 from roster.sources.tables import Tables
 
@@ -56,7 +56,8 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("company_id").alias("company_count"),
         F.countDistinct("supervisory_organization").alias("department_count"),
     )
-    moves = _movement(t).agg(F.count(F.lit(1)).alias("movement_rows"))
+    dim = worker_job_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds)
+    moves = dim.filter(F.col("effective_date_from") <= F.to_date(F.lit(AS_OF))).agg(F.count(F.lit(1)).alias("movement_rows"))
     head = latest.join(summary, "latest_snapshot_date", "left")
     out = head.unionByName(moves, allowMissingColumns=True).agg(
         *[F.max(c).alias(c) for c in ["latest_snapshot_date", "headcount", "movement_rows", "avg_base_pay", "company_count", "department_count"]]
