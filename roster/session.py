@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -34,16 +35,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local run or a test) is a fresh folder made and registered.
+    Read from ``spark.checkpoint.dir``, else from the folder registered with
+    ``setCheckpointDir``.  Only a local session may have neither: it gets a
+    fresh folder.  On a cluster that would be one machine's own disk, so the
+    call fails instead.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
+    context = spark.sparkContext
+    conf = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
     )
     if not conf:
+        if not re.match(r"local($|\[)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         conf = tempfile.mkdtemp(prefix="roster-")
         spark.conf.set("spark.checkpoint.dir", conf)
-        spark.sparkContext.setCheckpointDir(conf)
+        context.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
