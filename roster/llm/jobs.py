@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.llm import contamination, mixing, quality, sharding, simhash
+from roster.llm import archives, contamination, mixing, quality, sharding, simhash
 from roster.llm.tables import documents
 
 
@@ -38,3 +38,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold a benchmark item, exactly or with few edits."""
     return contamination.contaminated(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
+
+
+def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
+    """The ``pages`` table packed into web archives and read back, a row per record."""
+    records = archives.archive_round_trip(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
