@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.llm import archives, contamination, mixing, quality, sharding, simhash
+from roster.llm import archives, contamination, licences, mixing, quality, sharding, simhash
 from roster.llm.tables import documents
 
 
@@ -44,3 +44,8 @@ def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
     """The ``pages`` table packed into web archives and read back, a row per record."""
     records = archives.archive_round_trip(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The passages of documents that match a licence template."""
+    return licences.find_licences(documents(spark, root))
