@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.llm import archives, contamination, licences, mixing, quality, sharding, simhash
+from roster.llm import archives, contamination, licences, mixing, personal_data, quality, sharding, simhash
 from roster.llm.tables import documents
 
 
@@ -49,3 +49,15 @@ def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The passages of documents that match a licence template."""
     return licences.find_licences(documents(spark, root))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's counts of personal data by format and all spans, those found by context included."""
+    found = personal_data.personal_data(documents(spark, root))
+
+    def count(kind: int, name: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{name}")
+
+    counts = [count(*kind) for kind in enumerate(personal_data.KINDS)]
+    every = personal_data.joined(F.sort_array(F.concat("spans", "added")))
+    return found.select("doc_id", *counts, F.sha2(personal_data.joined(F.col("spans")), 256).alias("base_sha256"), every.alias("spans"))
