@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.llm import archives, contamination, licences, mixing, personal_data, quality, sharding, simhash
+from roster.llm import archives, contamination, licences, mixing, personal_data, quality, repeats, sharding, simhash
 from roster.llm.tables import documents
 
 
@@ -61,3 +61,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [count(*kind) for kind in enumerate(personal_data.KINDS)]
     every = personal_data.joined(F.sort_array(F.concat("spans", "added")))
     return found.select("doc_id", *counts, F.sha2(personal_data.joined(F.col("spans")), 256).alias("base_sha256"), every.alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's bytes covered by earlier passages of 100 bytes, and the hash of what is left."""
+    kept = repeats.without_repeats(documents(spark, root))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
