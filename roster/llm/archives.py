@@ -226,7 +226,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every record of the archives in ``folder``, in the columns of ``RECORD_SCHEMA``; none gives no rows."""
-    files = spark.read.format("binaryFile").load(folder).select("path", "length")
+    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     tasks = (files.agg(F.sum("length")).first()[0] or 0) // range_bytes + 1
     found = files.select("path").mapInArrow(lambda b: _record_ranges(b, range_bytes), "path string, start long, length long")
     return found.repartition(tasks).mapInArrow(_records, RECORD_SCHEMA)
