@@ -18,5 +18,5 @@ def round_half_up(col: Column, scale: int, precision: int = 19) -> Column:
 
 def pct(part: Column, whole: Column, scale: int = 2, precision: int = 5) -> Column:
     """100 * part / whole rounded half up; NULL when whole is 0 or NULL."""
-    ratio = F.try_divide(part.cast("decimal(38,10)") * F.lit(100), whole.cast("decimal(38,10)"))
+    ratio = F.try_divide(part.cast("decimal(19,4)") * F.lit(100), whole.cast("decimal(19,4)"))
     return round_half_up(ratio, scale, precision)

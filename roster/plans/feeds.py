@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from roster.session import run_dir
 from roster.sources.delimited import bind_lines, header_columns, parse_flexible_date
-from roster.sources.sinks import write_feed
+from roster.sources.sinks import read_if_present, write_feed
 from roster.sources.tables import Tables
 
 # Declared position staging schema (sanitised header names, in feed order).
@@ -77,11 +77,14 @@ def stamp_audit(df: DataFrame, batch_id: str, ts: _dt.datetime | None = None) ->
     )
 
 
-def stage_lines(lines: DataFrame, max_errors: int | None = None, batch_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+def stage_lines(
+    lines: DataFrame, max_errors: int | None = None, batch_id: str | None = None, max_error_share: float | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Accepted staging rows and rejected lines of a set of feed files.
 
     With ``max_errors`` set, a file with more rejects fails the whole load
-    (``FeedRejected``) before anything is written.
+    (``FeedRejected``) before anything is written; with ``max_error_share``, one
+    whose rejects exceed that share of its lines, however long it is.
     """
     parsed = parse_position_lines(lines)
     rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
@@ -91,6 +94,11 @@ def stage_lines(lines: DataFrame, max_errors: int | None = None, batch_id: str |
         over = rejects.groupBy("source_file_name").count().filter(F.col("count") > max_errors).limit(1).collect()
         if over:
             raise FeedRejected(f"{over[0]['source_file_name']}: {over[0]['count']} rejected lines > {max_errors}")
+    if max_error_share is not None:
+        shares = parsed.groupBy("source_file_name").agg(F.avg(F.col("reject_reason").isNotNull().cast("int")).alias("share"))
+        over = shares.filter(F.col("share") > max_error_share).limit(1).collect()
+        if over:
+            raise FeedRejected(f"{over[0]['source_file_name']}: {over[0]['share']:.0%} of the lines rejected")
     accepted = parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason", "line")
     batch = batch_id or uuid.uuid4().hex
     return stamp_audit(accepted, batch), rejects
@@ -190,13 +198,16 @@ def feed_drop_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform(df: DataFrame, declared: T.StructType, renames: dict[str, str]) -> DataFrame:
-    """Map a layout onto a declared schema: renamed columns bound, missing ones NULL, extras dropped."""
+    """Map a layout onto a declared schema: missing columns NULL, extras dropped.
+
+    Where a column is present under its own and older names, the first that has a value counts.
+    """
     present = set(df.columns)
     cols = []
     for f in declared.fields:
         sources = [f.name] + [old for old, new in renames.items() if new == f.name]
         found = [s for s in sources if s in present]
-        expr = F.col(found[0]) if found else F.lit(None)
+        expr = F.coalesce(*map(F.col, found)) if found else F.lit(None)
         cols.append(expr.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
@@ -251,10 +262,7 @@ def stage_incremental(lines: DataFrame, table: str) -> int:
 
 
 def completed_files(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/_completed")
-    except Exception:
-        return None
+    return read_if_present(spark, f"{table}/_completed")
 
 
 def read_staged(spark: SparkSession, table: str) -> DataFrame:

@@ -249,8 +249,17 @@ def check_movement_invariants(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _stored_run(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
+    path = f"{run_dir(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def check_rerun(spark: SparkSession, root: str) -> DataFrame:
-    """Two runs of deterministic jobs on the same input give identical rows."""
+    """Two runs of deterministic jobs on the same input give identical rows.
+
+    Each run is executed and stored on its own before the two are compared.
+    """
     t = Tables(spark, root)
     jobs = {
         "winning_job_history": lambda: job_history(t.worker_job, t.rescinds).select(*WINNING_COLUMNS),
@@ -259,7 +268,7 @@ def check_rerun(spark: SparkSession, root: str) -> DataFrame:
     }
     rows = []
     for name, job in jobs.items():
-        first, second = job(), job()
+        first, second = (_stored_run(spark, f"{name}-{run}", job()) for run in ("first", "second"))
         a, b = rows_only_in(first, second), rows_only_in(second, first)
         rows.append((name, a, b, "PASS" if a == 0 and b == 0 else "FAIL"))
     return spark.createDataFrame(rows, "output_name string, only_in_first bigint, only_in_second bigint, status string")

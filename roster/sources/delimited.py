@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,18 +41,22 @@ def sanitize_name(raw: Column) -> Column:
 def header_columns(lines: DataFrame, file_col: str = "source_file_name", delimiter: str = "|") -> DataFrame:
     """One row per file and header position with the raw and the safe, unique name.
 
-    A name that already occurred earlier in the same header gets ``_2``,
-    ``_3`` ... in order of appearance, so case-only differences stay distinct.
+    A name that an earlier column of the same header has gets the first free of
+    ``_2``, ``_3`` ..., so case-only differences stay distinct.
     """
     heads = lines.filter(F.col("line_number") == 1).select(
-        file_col, F.posexplode(F.split(F.col("line"), re.escape(delimiter), -1)).alias("_pos", "raw_name")
+        file_col, F.split(F.col("line"), re.escape(delimiter), -1).alias("_raw")
     )
-    heads = heads.withColumn("_base", sanitize_name(F.col("raw_name")))
-    w = Window.partitionBy(file_col, "_base").orderBy("_pos")
-    rn = F.row_number().over(w)
-    name = F.when(rn == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), rn.cast("string")))
-    return heads.select(
-        file_col, (F.col("_pos") + 1).cast("int").alias("position"), "raw_name", name.alias("column_name")
+
+    def add(names: Column, raw: Column) -> Column:
+        base = sanitize_name(raw)
+        numbered = F.transform(F.sequence(F.lit(2), F.size("_raw") + 1), lambda n: F.concat(base, F.lit("_"), n.cast("string")))
+        free = F.filter(F.concat(F.array(base), numbered), lambda name: ~F.array_contains(names, name))
+        return F.concat(names, F.slice(free, 1, 1))
+
+    named = F.arrays_zip("_raw", F.aggregate("_raw", F.array().cast("array<string>"), add).alias("_names"))
+    return heads.select(file_col, F.posexplode(named).alias("_pos", "_name")).select(
+        file_col, (F.col("_pos") + 1).cast("int").alias("position"), F.col("_name._raw").alias("raw_name"), F.col("_name._names").alias("column_name")
     )
 
 

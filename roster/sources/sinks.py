@@ -13,6 +13,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,13 @@ def _new_version() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path; any other error is raised."""
     try:
-        return spark.read.parquet(f"{table}/_commits")
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -46,7 +50,7 @@ def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] = ())
 
 
 def current_version_path(spark: SparkSession, table: str) -> str | None:
-    commits = _commits(spark, table)
+    commits = read_if_present(spark, f"{table}/_commits")
     if commits is None:
         return None
     row = commits.agg(F.max("version").alias("v")).first()
@@ -86,11 +90,8 @@ def append_new(incoming: DataFrame, table: str, keys: Sequence[str]) -> int:
     nothing.
     """
     spark = incoming.sparkSession
-    try:
-        existing = spark.read.parquet(table).select(*keys).distinct()
-        fresh = incoming.join(existing, list(keys), "left_anti")
-    except Exception:
-        fresh = incoming
+    existing = read_if_present(spark, table)
+    fresh = incoming if existing is None else incoming.join(existing.select(*keys).distinct(), list(keys), "left_anti")
     fresh = fresh.dropDuplicates(list(keys))
     staged = f"{table}_staged/{uuid.uuid4().hex[:12]}"
     fresh.write.mode("errorifexists").parquet(staged)
@@ -105,4 +106,4 @@ def write_feed(df: DataFrame, path: str, delimiter: str = "|") -> None:
     """Headed delimited export with NULL written as an empty field."""
     df.write.mode("errorifexists").option("header", True).option("sep", delimiter).option("nullValue", "").option(
         "emptyValue", ""
-    ).csv(path)
+    ).option("escape", '"').csv(path)

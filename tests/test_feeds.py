@@ -4,7 +4,12 @@ import datetime as dt
 
 import pytest
 
-from roster.plans.feeds import FeedRejected, stage_lines
+from pyspark.sql import functions as F
+
+from roster.functions.numeric import pct
+from roster.plans.feeds import FeedRejected, conform, stage_lines
+from roster.sources.delimited import header_columns
+from roster.sources.sinks import append_new, read_if_present, write_feed
 from roster.sources.delimited import header_columns
 
 HEADER = "Position_ID|Supervisory_Organization|Effective_Date|Reason|Worker_Type|Worker_Sub-Type|Job_Profile|Job_Title|Business_Title|Time_Type|Location|JOB TITLE"
@@ -53,3 +58,41 @@ def test_max_errors_fails_the_load(spark):
         stage_lines(df, max_errors=0)
     accepted, rejects = stage_lines(df, max_errors=1)
     assert accepted.count() == 0 and rejects.count() == 1
+
+
+def test_error_share_allows_many_rejects_in_a_long_file(spark):
+    bad, good = "P1|S1|N/A|R|Employee|Regular|JP1|T|B|Full|L1|X", "P1|S1|2025-12-31|R|Employee|Regular|JP1|T|B|Full|L1|X"
+    accepted, rejects = stage_lines(lines(spark, [bad] * 300 + [good] * 400), max_error_share=0.5)
+    assert (accepted.count(), rejects.count()) == (400, 300)
+    with pytest.raises(FeedRejected):
+        stage_lines(lines(spark, [bad] * 3 + [good]), max_error_share=0.5)
+
+
+def test_header_names_are_unique(spark):
+    head = spark.createDataFrame([("f", 1, "job title|JOB TITLE|job_title_2")], "source_file_name string, line_number int, line string")
+    assert [r["column_name"] for r in header_columns(head).orderBy("position").collect()] == ["job_title", "job_title_2", "job_title_2_2"]
+
+
+def test_renamed_columns_are_bound(spark):
+    wide = spark.createDataFrame([(None, "S1"), ("S2", None)], "sup_org string, old_org string")
+    schema = wide.select("sup_org").schema
+    assert [r[0] for r in conform(wide, schema, {"old_org": "sup_org"}).collect()] == ["S1", "S2"]
+
+
+def test_share_is_rounded_once(spark):
+    row = spark.range(1).select(pct(F.lit(1), F.lit(20_001)).alias("small"), pct(F.lit(1), F.lit(8)).alias("half"))
+    assert [str(v) for v in row.first()] == ["0.00", "12.50"]
+
+
+def test_quotes_survive_an_export(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    write_feed(spark.createDataFrame([('L | I "Acting"',)], "title string"), path)
+    assert {r[0] for r in spark.read.text(path).collect()} == {"title", '"L | I ""Acting"""'}
+
+
+def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
+    assert read_if_present(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        append_new(spark.range(1), str(tmp_path / "broken"), ["id"])
