@@ -9,7 +9,8 @@ anchor and are handled as one passage:
 1. passages with equal anchor and content are equal in all their windows; all but
    the first are repeated as a whole;
 2. where one anchor has passages of different content, the first of each are
-   fetched and compared window by window.
+   fetched, and each is streamed through a run-compressed index of those before it:
+   matching statistics of ``WINDOW`` bytes or more mark its repeated windows.
 
 Documents move only for the second step and for cutting out what was found.
 """
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roster.llm.run_index import RunIndex
 from roster.llm.tables import stored
 
 WINDOW, GRAM = 100, 32
@@ -94,14 +96,23 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = _mix(_mix(window[first], window[last], 9), shape, 10)
         own = piece[first]
         start = first - (ends - lengths)[own] + places[own]
+        group, doc = gram[anchor[first]], docs[own].astype(np.int64)
+        # of equal passages here only the first is compared with others; the rest get groups of their own
+        order = np.lexsort((start, doc, content))
+        fresh = np.diff(content[order], prepend=~content[order[:1]]) != 0
+        head = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+        repeat = np.empty(len(order), bool)
+        repeat[order] = (doc[order] != doc[head]) | (start[order] != start[head])
+        group = np.where(repeat, _mix(_mix(doc.view(np.uint64), start.astype(np.uint64), 6), content, 5), group)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(gram[anchor[first]].view(np.int64)),
+                pa.array(group.view(np.int64)),
                 pa.array(content.view(np.int64)),
-                pa.array(docs[own].astype(np.int64)),
+                pa.array(doc),
                 pa.array((start << 16 | (anchor[first] - first) << 8 | last - first + 1).astype(np.int64)),
+                pa.array(repeat),
             ],
-            ["anchor", "content", "doc", "place"],
+            ["anchor", "content", "doc", "place", "known"],
         )
 
 
@@ -114,31 +125,51 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "doc", "place", "passage"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows among the passages of each anchor; rows come in the order anchor, doc, place."""
-
-    def repeated(table: pa.Table) -> pa.RecordBatch:
-        anchor, doc, place = (table[c].to_numpy() for c in ("anchor", "doc", "place"))
-        passages = table["passage"].to_pylist()
-        lengths = np.array(list(map(len, passages)))
-        _, window = hashes(np.frombuffer(b"".join(passages), np.uint8))
-        counts = lengths - WINDOW + 1
-        row = np.repeat(np.arange(len(counts)), counts)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        window = window[(np.cumsum(lengths) - lengths)[row] + nth]
-        # equal windows of an anchor lie at the same distance from it; rows are in order, so the sort keeps the first first
-        key = _mix(_mix(window, anchor.view(np.uint64)[row], 8), ((place >> 8 & 255)[row] - nth).astype(np.uint64), 7)
-        order = np.argsort(key, kind="stable")
-        later = np.concatenate([[False], key[order][1:] == key[order][:-1]])
-        first = order[np.maximum.accumulate(np.where(later, 0, np.arange(len(order))))]
-        start = (place >> 16)[row] + nth
-        same = (doc[row[order]] == doc[row[first]]) & (start[order] == start[first])
-        hit = np.sort(order[later & ~same])
-        fresh = np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(row[hit]) != 0)]) if len(hit) else np.zeros(0, bool)
-        begin = np.flatnonzero(fresh)
-        run = np.diff(np.append(begin, len(hit)))
-        return pa.RecordBatch.from_arrays([pa.array(doc[row[hit[begin]]]), pa.array(start[hit[begin]]), pa.array(run)], ["doc", "start", "windows"])
+def _laid_out(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts at ``starts`` one after another, each followed by ``end``, and where the ends lie."""
+    ends = np.cumsum(lengths + 1) - 1
+    taken = symbols[np.repeat(starts - (ends - lengths), lengths + 1) + np.arange(ends[-1] + 1)]
+    taken[ends] = end
+    return taken, ends
+
 
+def _repeated(table: pa.Table) -> pa.RecordBatch:
+    """Repeated windows among the passages of each anchor.
+
+    The n-th passage of an anchor is streamed through indexes of those before it,
+    one for each bit that is set in n: of all pairs of numbers, each differs first in
+    one bit.  A symbol in the anchor's place keeps apart what a bit does not compare.
+    """
+    anchor, doc, place = (table[c].to_numpy() for c in ("anchor", "doc", "place"))
+    passages = table["passage"].to_pylist()
+    lengths = np.array(list(map(len, passages)))
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    symbols = np.frombuffer(b" ".join([*passages, b""]), np.uint8).astype(np.int32) + 1
+    _, group, size = np.unique(anchor, return_index=True, return_counts=True)
+    number, size = np.arange(len(anchor)) - np.repeat(group, size), np.repeat(size, size)
+    found = np.zeros(len(symbols), bool)
+    for bit in range(int(size.max() - 1).bit_length()):
+        symbols[starts + (place >> 8 & 255)] = 258 + (number >> bit + 1)
+        later = np.flatnonzero(number >> bit & 1)
+        earlier = np.flatnonzero((number >> bit & 1 == 0) & ((number >> bit) + 1 << bit < size))
+        indexed, stops = _laid_out(symbols, starts[earlier], lengths[earlier], 0)
+        streamed, ends = _laid_out(symbols, starts[later], lengths[later], 257)
+        match, where = RunIndex(indexed).matching_statistics(streamed, ends, lengths[later])
+        hit = np.flatnonzero(match >= WINDOW)
+        k, n = np.searchsorted(ends, hit), np.searchsorted(stops, where[hit])
+        here, there = hit - (ends - lengths[later])[k], where[hit] - (stops - lengths[earlier])[n]
+        k, n = later[k], earlier[n]
+        # rows that share an id may both hold a place; it does not repeat itself
+        apart = (doc[k] != doc[n]) | ((place[k] >> 16) + here != (place[n] >> 16) + there)
+        found[(starts[k] + here)[apart]] = True
+    edge = np.flatnonzero(np.diff(found, prepend=False, append=False))
+    begin, run = edge[::2], edge[1::2] - edge[::2]
+    row = np.searchsorted(starts, begin, "right") - 1
+    return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array((place[row] >> 16) + begin - starts[row]), pa.array(run)], ["doc", "start", "windows"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated windows; rows come in the order anchor, doc, place, and an anchor's are compared together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if len(batch) == 0:
@@ -148,11 +179,11 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if cut or (held and held[-1].column(0)[-1].as_py() != anchors[0]):
             ready = pa.Table.from_batches([*held, batch.slice(0, cut)])
             if len(ready):
-                yield repeated(ready)
+                yield _repeated(ready)
             held = []
         held.append(batch.slice(cut))
     if held:
-        yield repeated(pa.Table.from_batches(held))
+        yield _repeated(pa.Table.from_batches(held))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,13 +204,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs of repeated windows: ``doc``, ``start`` and the number of ``windows``; ``docs`` has ``doc`` and ``text`` (binary)."""
-    passages = docs.mapInArrow(_passages, "anchor long, content long, doc long, place long")
+    passages = docs.mapInArrow(_passages, "anchor long, content long, doc long, place long, known boolean")
     same = Window.partitionBy("anchor", "content").orderBy("doc", "place")
     anchor = Window.partitionBy("anchor")
     here = F.struct("doc", "place")
     ranked = passages.select(
         "*",
-        (F.first(here).over(same) != here).alias("repeat"),
+        (F.col("known") | (F.first(here).over(same) != here)).alias("repeat"),
         (F.min("content").over(anchor) != F.max("content").over(anchor)).alias("mixed"),
     )
     ranked = stored(ranked.where("repeat or mixed").select("anchor", "doc", "place", "repeat"), "repeats")
