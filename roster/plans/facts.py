@@ -334,6 +334,14 @@ def build_movement_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ headcount snapshots
+def month_end_jobs(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, months: int = 24) -> DataFrame:
+    """The job row in force of each active or on-leave worker at each month-end, with its status that day."""
+    spine = month_end_spine(as_of, months)
+    jobs = snapshot_expand(job_history(worker_job, rescinds, as_of), "effective_from", "effective_to", spine[0], spine[-1])
+    jobs = jobs.withColumn("status_code", status_code(as_of=F.col("snapshot_date")))
+    return jobs.filter(F.col("status_code").isin("A", "L"))
+
+
 def headcount_frame(
     worker_job: DataFrame,
     worker_compensation: DataFrame,
@@ -352,11 +360,7 @@ def headcount_frame(
     """
     spine = month_end_spine(as_of, months)
     first, last = spine[0], spine[-1]
-    hist = job_history(worker_job, rescinds, as_of)
-    jobs = snapshot_expand(hist, "effective_from", "effective_to", first, last)
-    jobs = jobs.withColumn("status_code", status_code(as_of=F.col("snapshot_date")))
-    jobs = jobs.filter(F.col("status_code").isin("A", "L"))
-    jobs = jobs.select(
+    jobs = month_end_jobs(worker_job, rescinds, as_of, months).select(
         "snapshot_date",
         "employee_id",
         "status_code",

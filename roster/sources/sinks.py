@@ -70,11 +70,15 @@ def restate_window(df: DataFrame, table: str, partition_col: str, window_values:
 
     Partitions with new rows are replaced by dynamic partition overwrite.  A
     window partition without new rows is overwritten with an empty file set, so
-    no old row of the window survives.  Rerunning with the same rows gives the
+    no old row of the window survives.  The rows are computed once, into a staging
+    folder beside the table.  Rerunning with the same rows gives the
     same table.
     """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    staged = f"{table}_staged/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(staged)
+    df = spark.read.parquet(staged)
     df.write.mode("overwrite").partitionBy(partition_col).parquet(table)
     present = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
     empty = df.drop(partition_col).limit(0)

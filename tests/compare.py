@@ -18,12 +18,15 @@ PLAN_MODULES = [
     "roster.plans.feeds",
     "roster.plans.dimensions",
     "roster.plans.events",
+    "roster.plans.workforce_trends",
+    "roster.plans.profile_feed",
     "roster.plans.quality_checks",
     "roster.plans.pipeline",
 ]
 TABLES = [
     "worker_job", "worker_organization", "worker_compensation", "rescinds", "worker_profile", "feed_lines",
     "departments", "job_profiles", "grade_profiles", "locations", "employees", "employee_transactions",
+    "job_classifications", "profile_feed_lines",
 ]
 
 
