@@ -25,8 +25,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality measures and whether the filter keeps it."""
     m = F.col("measures")
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
-    measured = quality.quality_measures(documents(spark, root).select("doc_id", "text"))
-    return measured.select("row.doc_id", "measures.*", failed.alias("base_failed"), (~failed & quality.verdict(m)).alias("kept"))
+    measured = quality.quality_measures(documents(spark, root).select("doc_id", "text", "lang"))
+    measured = measured.select("row.doc_id", "measures.*", failed.alias("base_failed"), (~failed & quality.verdict(m)).alias("kept"))
+    return measured.drop("n_judged_words")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

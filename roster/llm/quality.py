@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~„“”‚‘’«»‹›…–—¿¡"
+
+#: Languages whose function words are listed; texts of fewer words may lack them by chance.
+LANGUAGES = ["de", "en", "es", "fr"]
+LEAST_WORDS = 25
 
 # Frequent function words of English, German, French and Spanish, in lower case.
 STOP_WORDS = [
@@ -28,24 +33,35 @@ STOP_WORDS = [
 
 
 class Rule(NamedTuple):
-    """A document passes if low <= numerator / denominator <= high; a zero denominator passes."""
+    """A document passes if low <= numerator / denominator <= high; a zero denominator passes.
+
+    A rule that does not reject ``alone`` does so only for documents that also show one of the ``SIGNS``.
+    """
 
     name: str
     numerator: str
     denominator: str | None
     low: float
     high: float
+    alone: bool = True
 
 
 RULES = [
     Rule("words", "n_words", None, 10, float("inf")),
     Rule("word_length", "word_chars", "n_words", 2, 14),
     Rule("symbols", "n_symbols", "n_words", 0, 0.1),
-    Rule("stop_words", "n_stop_words", "n_words", 0.06, 1),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0, 0.3),
+    Rule("stop_words", "n_stop_words", "n_judged_words", 0.06, 1),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", 0, 0.3, alone=False),
     Rule("repeated_words", "n_repeat_words", "n_words", 0, 0.2),
 ]
 
+#: Closer limits; a document beyond one of them is suspect, which by itself rejects nothing.
+SIGNS = [
+    Rule("symbols", "n_symbols", "n_words", 0, 0.05),
+    Rule("stop_words", "n_stop_words", "n_judged_words", 0.1, 1),
+    Rule("word_length", "word_chars", "n_words", 3, 10),
+]
+
 
 def _repeat_words(words: Column, window: int) -> Column:
     """Words covered by the windows of ``window`` words that occur at least twice.
@@ -85,11 +101,22 @@ def _repeat_words(words: Column, window: int) -> Column:
     return F.get(once, F.lit(0))
 
 
+def _listed(docs: DataFrame, text: Column) -> Column:
+    """Whether a text's ``lang`` is one of ``LANGUAGES`` and its letters are mostly Latin, which take one byte each."""
+    if "lang" not in docs.columns:
+        return F.lit(False)
+    language = F.lower(F.substring_index(F.translate(F.col("lang"), "_", "-"), "-", 1))
+    return F.coalesce(language.isin(LANGUAGES), F.lit(False)) & (F.octet_length(text) < 1.5 * F.length(text))
+
+
 def quality_measures(docs: DataFrame, text_col: str = "text", window: int = 5) -> DataFrame:
     """Per document ``row``, a struct of all its columns, and ``measures``, one of counts over the whole text.
 
     n_words, word_chars, n_symbols, n_stop_words, n_lines (with a word),
-    n_dup_lines, n_repeat_words.  A null or empty text has zero of everything.
+    n_dup_lines, n_repeat_words, n_judged_words.  A null or empty text has zero of
+    everything.  Stop words count in any case and with punctuation around them;
+    n_judged_words is n_words where their share tells something, in long enough
+    texts whose ``lang`` is listed, and otherwise zero.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # explode over one-element arrays keeps each step from being computed again for every use
@@ -101,6 +128,7 @@ def quality_measures(docs: DataFrame, text_col: str = "text", window: int = 5) -
                     F.filter(F.split(text, WHITE_SPACE), lambda w: w != "").alias("words"),
                     F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "").alias("lines"),
                     F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+                    _listed(docs, text).alias("listed"),
                 )
             )
         ).alias("parts"),
@@ -111,22 +139,29 @@ def quality_measures(docs: DataFrame, text_col: str = "text", window: int = 5) -
         long(F.size(words)).alias("n_words"),
         long(F.length(F.array_join(words, ""))).alias("word_chars"),
         F.col("parts.n_symbols").alias("n_symbols"),
-        long(F.size(F.filter(words, lambda w: w.isin(STOP_WORDS)))).alias("n_stop_words"),
+        long(F.size(F.filter(words, lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION))).isin(STOP_WORDS)))).alias("n_stop_words"),
         long(F.size(lines)).alias("n_lines"),
         long(F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
         _repeat_words(words, window).alias("n_repeat_words"),
+        long(F.when(F.col("parts.listed") & (F.size(words) >= LEAST_WORDS), F.size(words)).otherwise(0)).alias("n_judged_words"),
     )
     return split.select("row", F.explode(F.array(measures)).alias("measures"))
 
 
-def verdict(measures: Column, rules: Sequence[Rule] = tuple(RULES)) -> Column:
+def verdict(measures: Column, rules: Sequence[Rule] = tuple(RULES), signs: Sequence[Rule] = tuple(SIGNS)) -> Column:
     """The table of rules as one Boolean expression over a ``measures`` struct."""
-    passed = F.lit(True)
-    for rule in rules:
+
+    def passes(rule: Rule) -> Column:
         value = measures[rule.numerator].cast("double")
         if rule.denominator:
             value = F.try_divide(value, measures[rule.denominator].cast("double"))
-        passed &= F.coalesce(value.between(rule.low, rule.high), F.lit(True))
+        return F.coalesce(value.between(rule.low, rule.high), F.lit(True))
+
+    passed, sound = F.lit(True), F.lit(True)
+    for sign in signs:
+        sound &= passes(sign)
+    for rule in rules:
+        passed &= passes(rule) if rule.alone else passes(rule) | sound
     return passed
 
 

@@ -98,6 +98,20 @@ def test_quality_measures(docs, rows, none):
     assert quality.keep_good(docs).columns == docs.columns and quality.keep_good(none).count() == 0
 
 
+def test_clean_texts_pass_the_quality_rules(spark):
+    # all texts are made up for this test
+    russian = "Утром мы вышли из дома и пошли к реке, чтобы посмотреть на лодки, которые стояли у старого моста. "
+    russian += "Потом начался дождь, поэтому все вернулись домой раньше, чем хотели, и пили горячий чай."
+    titled = "The garden in May\nRows of beans stood by the wall, and the soil was dark.\nThe garden in May"
+    menu = "Go on | more\nIt is dry and the wind of May is here today.\nGo on | more"
+    shouted = "THE DOG, (AND) THE CAT: “THE” SHIP WENT EAST. " + " ".join(f"quiet{k}" for k in range(30))
+    junk = " ".join(f"zorb{k} quix{k}" for k in range(30))
+    short = "Brown dogs chased seven cats around our house early yesterday."
+    rows = [(1, short, "en"), (2, russian, "ru"), (3, russian, None), (4, titled, "en"), (5, shouted, "en-GB"), (6, junk, "en"), (7, menu, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {x["doc_id"] for x in quality.keep_good(docs).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_shards_are_minimax(spark, docs, rows, none):
     r = random.Random(8)
     sizes = [(r.getrandbits(64) - (1 << 63), r.choice([1, 5, 9, 300])) for _ in range(300)]
