@@ -23,8 +23,8 @@ FORMATS = {
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Up to two words, then something with a digit or an at sign.
-CONTEXT = r"(?<!\S)((?:[^\s0-9@]++\s++)?+[^\s0-9@]++)\s++(\+[0-9][ ().0-9-]+[0-9]|[^\s]*[0-9@][^\s]*)"
+#: One or two words, then something with a digit or an at sign; a lone word is given back by the optional part.
+CONTEXT = r"(?<!\S)((?:[^\s0-9@]++\s++)?[^\s0-9@]++)\s++(\+[0-9][ ().0-9-]+[0-9]|[^\s]*[0-9@][^\s]*)"
 _PLAIN = r"^[\p{Punct}&&[^+]]+|\p{Punct}+$"
 
 

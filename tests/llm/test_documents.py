@@ -206,6 +206,13 @@ def test_personal_data_by_format_and_context(spark, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def test_contexts_of_one_word(spark):
+    # all addresses and numbers are made up for this test
+    texts = [(k, f"mail person{k}@example.org mail other{k}@example.org") for k in range(4)] + [(9, "mail person-at-9@@host mail 7654321")]
+    found = {x["doc_id"]: x for x in personal_data.personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[9]["added"]] == [(0, 5, 22), (0, 28, 35)]
+
+
 def test_counts_follow_edits():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         tokenizer = token_counts.Tokenizer(file.read())
