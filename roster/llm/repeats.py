@@ -1,7 +1,8 @@
 """Passages that repeat within or between documents, found to the byte.
 
 A window of ``WINDOW`` bytes is repeated if the same bytes also start earlier: in a
-document of a smaller id, or earlier in the same one.  Every window belongs to its
+document of a smaller id, or earlier in the same one.  A document is known by its
+id ``doc`` and, as texts may share an id or have none, by its text's hash ``part``.  Every window belongs to its
 anchor, the part of ``GRAM`` bytes with the smallest hash, so equal windows have
 equal anchors at the same offset.  Windows next to each other mostly share their
 anchor and are handled as one passage:
@@ -65,12 +66,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     """Joined texts with, per piece, its document, its place there and its length; long texts overlap by a window."""
     docs, places, parts, size = [], [], [], 0
     for batch in batches:
-        for doc, text in zip(*batch.columns, strict=True):
+        for doc, part_of, text in zip(*batch.columns, strict=True):
             text = text.as_py()
             for at in range(0, max(1, len(text) - WINDOW + 1), BLOCK):
                 part = text[at : at + BLOCK + WINDOW - 1]
                 if len(part) >= WINDOW:
-                    docs.append(doc.as_py())
+                    docs.append((doc.as_py(), part_of.as_py()))
                     places.append(at)
                     parts.append(part)
                     size += len(part)
@@ -96,33 +97,34 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = _mix(_mix(window[first], window[last], 9), shape, 10)
         own = piece[first]
         start = first - (ends - lengths)[own] + places[own]
-        group, doc = gram[anchor[first]], docs[own].astype(np.int64)
+        group, (doc, part) = gram[anchor[first]], docs[own].astype(np.int64).T.copy()
         # of equal passages here only the first is compared with others; the rest get groups of their own
-        order = np.lexsort((start, doc, content))
+        order = np.lexsort((start, part, doc, content))
         fresh = np.diff(content[order], prepend=~content[order[:1]]) != 0
         head = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
         repeat = np.empty(len(order), bool)
-        repeat[order] = (doc[order] != doc[head]) | (start[order] != start[head])
-        group = np.where(repeat, _mix(_mix(doc.view(np.uint64), start.astype(np.uint64), 6), content, 5), group)
+        repeat[order] = (doc[order] != doc[head]) | (part[order] != part[head]) | (start[order] != start[head])
+        group = np.where(repeat, _mix(_mix(doc.view(np.uint64) ^ part.view(np.uint64), start.astype(np.uint64), 6), content, 5), group)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(group.view(np.int64)),
                 pa.array(content.view(np.int64)),
                 pa.array(doc),
+                pa.array(part),
                 pa.array((start << 16 | (anchor[first] - first) << 8 | last - first + 1).astype(np.int64)),
                 pa.array(repeat),
             ],
-            ["anchor", "content", "doc", "place", "known"],
+            ["anchor", "content", "doc", "part", "place", "known"],
         )
 
 
 def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted passages."""
     for batch in batches:
-        for doc, text, wanted in zip(*batch.columns, strict=True):
+        for doc, part, text, wanted in zip(*batch.columns, strict=True):
             text, wanted = text.as_py(), wanted.as_py()
-            rows = [(w["anchor"], doc.as_py(), w["place"], text[w["place"] >> 16 :][: (w["place"] & 255) + WINDOW - 1]) for w in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "doc", "place", "passage"])
+            rows = [(w["anchor"], doc.as_py(), part.as_py(), w["place"], text[w["place"] >> 16 :][: (w["place"] & 255) + WINDOW - 1]) for w in wanted]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "doc", "part", "place", "passage"])
 
 
 def _laid_out(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +142,7 @@ def _repeated(table: pa.Table) -> pa.RecordBatch:
     one for each bit that is set in n: of all pairs of numbers, each differs first in
     one bit.  A symbol in the anchor's place keeps apart what a bit does not compare.
     """
-    anchor, doc, place = (table[c].to_numpy() for c in ("anchor", "doc", "place"))
+    anchor, doc, part, place = (table[c].to_numpy() for c in ("anchor", "doc", "part", "place"))
     passages = table["passage"].to_pylist()
     lengths = np.array(list(map(len, passages)))
     starts = np.cumsum(lengths + 1) - lengths - 1
@@ -159,17 +161,17 @@ def _repeated(table: pa.Table) -> pa.RecordBatch:
         k, n = np.searchsorted(ends, hit), np.searchsorted(stops, where[hit])
         here, there = hit - (ends - lengths[later])[k], where[hit] - (stops - lengths[earlier])[n]
         k, n = later[k], earlier[n]
-        # rows that share an id may both hold a place; it does not repeat itself
-        apart = (doc[k] != doc[n]) | ((place[k] >> 16) + here != (place[n] >> 16) + there)
+        # rows of one document may both hold a place; it does not repeat itself
+        apart = (doc[k] != doc[n]) | (part[k] != part[n]) | ((place[k] >> 16) + here != (place[n] >> 16) + there)
         found[(starts[k] + here)[apart]] = True
     edge = np.flatnonzero(np.diff(found, prepend=False, append=False))
     begin, run = edge[::2], edge[1::2] - edge[::2]
     row = np.searchsorted(starts, begin, "right") - 1
-    return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array((place[row] >> 16) + begin - starts[row]), pa.array(run)], ["doc", "start", "windows"])
+    return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(part[row]), pa.array((place[row] >> 16) + begin - starts[row]), pa.array(run)], ["doc", "part", "start", "windows"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows; rows come in the order anchor, doc, place, and an anchor's are compared together."""
+    """Repeated windows; rows come in the order anchor, doc, part, place, and an anchor's are compared together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if len(batch) == 0:
@@ -203,34 +205,36 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Runs of repeated windows: ``doc``, ``start`` and the number of ``windows``; ``docs`` has ``doc`` and ``text`` (binary)."""
-    passages = docs.mapInArrow(_passages, "anchor long, content long, doc long, place long, known boolean")
-    same = Window.partitionBy("anchor", "content").orderBy("doc", "place")
+    """Runs of repeated windows: ``doc``, ``part``, ``start`` and the number of ``windows``; ``docs`` has ``doc``, ``part`` and ``text`` (binary)."""
+    passages = docs.mapInArrow(_passages, "anchor long, content long, doc long, part long, place long, known boolean")
+    same = Window.partitionBy("anchor", "content").orderBy("doc", "part", "place")
     anchor = Window.partitionBy("anchor")
-    here = F.struct("doc", "place")
+    here = F.struct("doc", "part", "place")
     ranked = passages.select(
         "*",
         (F.col("known") | (F.first(here).over(same) != here)).alias("repeat"),
         (F.min("content").over(anchor) != F.max("content").over(anchor)).alias("mixed"),
     )
-    ranked = stored(ranked.where("repeat or mixed").select("anchor", "doc", "place", "repeat"), "repeats")
-    whole = ranked.where("repeat").select("doc", F.expr("place >> 16").alias("start"), F.expr("place & 255").alias("windows"))
-    wanted = ranked.where("not repeat").distinct().groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
-    fetched = docs.dropDuplicates(["doc"]).join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(_fetched, "anchor long, doc long, place long, passage binary")
-    in_order = fetched.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
-    return whole.union(in_order.mapInArrow(_compared, "doc long, start long, windows long"))
+    ranked = stored(ranked.where("repeat or mixed").select("anchor", "doc", "part", "place", "repeat"), "repeats")
+    whole = ranked.where("repeat").select("doc", "part", F.expr("place >> 16").alias("start"), F.expr("place & 255").alias("windows"))
+    wanted = ranked.where("not repeat").distinct().groupBy("doc", "part").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+    fetched = docs.dropDuplicates(["doc", "part"]).join(wanted, ["doc", "part"]).select("doc", "part", "text", "wanted").mapInArrow(_fetched, "anchor long, doc long, part long, place long, passage binary")
+    in_order = fetched.repartition("anchor").sortWithinPartitions("anchor", "doc", "part", "place")
+    return whole.union(in_order.mapInArrow(_compared, "doc long, part long, start long, windows long"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes.
 
     Bytes are those of UTF-8; a null text is empty, texts shorter than a window keep
-    everything.  Rows of equal id are copies of one document and don't repeat each
-    other.  Documents without an id come after all others, as one.
+    everything.  Rows of equal id and text are copies of one document and don't repeat
+    each other.  Different texts of one id are documents of their own, in the order of
+    their hashes; those without an id come after all others.
     """
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    texts = docs.select(number.alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = repeated_windows(texts).groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
-    cut = texts.join(found, "doc", "left").select("doc", "text", "found")
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(number.alias("doc"), F.xxhash64(text).alias("part"), text.cast("binary").alias("text"))
+    found = repeated_windows(texts).groupBy("doc", "part").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+    cut = texts.join(found, ["doc", "part"], "left").select("doc", "text", "found")
     kept = cut.mapInArrow(_cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("doc", "doc_id").withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))

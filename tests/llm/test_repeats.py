@@ -50,3 +50,14 @@ def test_many_contexts_of_one_phrase(spark):
     for parts in (1, 5):
         found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
         assert len(found) == len(rows) and all(x["kept"] == expected[x["doc_id"]] for x in found)
+
+
+def test_texts_that_share_an_id_or_have_none(spark):
+    r = random.Random(9)
+    shared, *own = ("".join(r.choices("abcdefgh ", k=150)) for _ in range(9))
+    texts = [(None, own[0] + shared), (None, own[1] + shared), (None, own[2]), (7, own[3] + shared), (7, own[4]), (7, own[5] + own[4]), (8, own[6])]
+    found = repeats.without_repeats(spark.createDataFrame([*texts, texts[0]], "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((x["doc_id"] or 0, x["kept"].decode()) for x in found)
+    first = [(7, own[3] + shared), (8, own[6]), (0, own[0]), (0, own[0]), (0, own[1]), (0, own[2])]
+    either = ([(7, own[4]), (7, own[5])], [(7, ""), (7, own[5] + own[4])])
+    assert kept in [sorted(first + pair) for pair in either]
