@@ -1,32 +1,29 @@
 """Benchmark items that occur in documents, exactly or with few edits.
 
-The CGK embedding turns edit distance into Hamming distance: a walk over a string
-writes down one character per step and moves on or stays by a random bit that
-depends on the step and the character.  Walks over two similar strings meet again
-soon after an edit, so most of what they write agrees.  Sampling a few steps gives
-a hash that similar windows share with good chance; repeated with other steps, and
-started at every word of an item and of the documents, it finds each near copy many
-times over.  A hit only proposes a place: there the whole item is compared with the
-document by its exact edit distance.
+An item is cut into pieces of ``PIECE`` bytes.  An edit spoils at most one of them, so a
+copy with fewer edits than pieces still has the others, each moved by no more than the
+number of edits.  Places with that many pieces of an item are compared with its parts and then
+with the whole item by exact edit distance, so no copy within the limit is missed.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Window lengths in bytes by item size; an item uses the longest that is at most half its own.
-REACHES = (8, 32)
-TABLES, SAMPLES = 4, 16
+#: Items of fewer bytes are looked for as they are, as whole words; others have more pieces than edits.
+SHORT = 16
+PIECE, HASH_BITS, PLACE_BITS = 4, 20, 40
 BLOCK_BYTES = 16 << 20
 _SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
-_CHUNK = 1 << 15
+_CHUNK, _TOGETHER = 1 << 16, 1 << 10
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
 def normalised(text: bytes | None) -> bytes:
@@ -54,95 +51,140 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-class Walk(NamedTuple):
-    """Per step the factor and summand whose top bit decides on a character's move; the steps each table samples."""
+def gram_hashes(text: np.ndarray) -> np.ndarray:
+    """At every start the hash of ``PIECE`` bytes; equal bytes have equal hashes."""
+    n = max(0, len(text) - PIECE + 1)
+    code = np.zeros(n, np.uint32)
+    for k in range(PIECE):
+        code |= text[k : k + n].astype(np.uint32) << np.uint32(8 * k)
+    return (code * np.uint32(2654435761) >> np.uint32(32 - HASH_BITS)).astype(np.intp)
 
-    moves: np.ndarray
-    sampled: np.ndarray
-    factors: np.ndarray
 
-    @staticmethod
-    def of(reach: int, seed: int = 5) -> Walk:
-        random = np.random.default_rng([seed, reach])
-        steps = 2 * reach
-        sampled = np.array([random.choice(steps, SAMPLES, replace=False) for _ in range(TABLES)])
-        moves = random.integers(0, 256, (steps, 2), np.uint8) | np.array([1, 0], np.uint8)
-        return Walk(moves, sampled, random.integers(1, 1 << 63, (TABLES, SAMPLES), np.uint64) | np.uint64(1))
-
-    def hashes(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Per table the hash of the sampled characters of each walk; the text is padded by a walk's length."""
-        place, out = starts.astype(np.intp), np.zeros((TABLES, len(starts)), np.uint64)
-        seen = np.empty(len(starts), np.uint8)
-        for step in range(int(self.sampled.max()) + 1):
-            text.take(place, out=seen, mode="clip")
-            factor, summand = self.moves[step]
-            place += (seen * factor + summand) >> 7
-            hits = list(zip(*np.nonzero(self.sampled == step), strict=True))
-            wide = seen.astype(np.uint64) if hits else None
-            for table, k in hits:
-                out[table] += wide * self.factors[table, k]
-        return out ^ out >> np.uint64(29)
+class ItemIndex:
+    """The pieces of all items, by hash; of an item's layouts, the one with the rarest pieces."""
+
+    def __init__(self, items: list[tuple[object, bytes]], most: float):
+        self.items = items
+        self.slack = np.array([int(most * len(item)) if len(item) >= SHORT else 0 for _, item in items], np.int64)
+        hashes = [gram_hashes(np.frombuffer(item, np.uint8)) for _, item in items]
+        common = np.bincount(np.concatenate([np.zeros(0, np.intp), *hashes]), minlength=1 << HASH_BITS)
+        self.needed = np.ones(len(items), np.int64)
+        keys, bases = [np.zeros(0, np.intp)], [np.zeros(0, np.int64)]
+        for number, hashed in enumerate(hashes):
+            slack, pieces = int(self.slack[number]), len(items[number][1]) // PIECE
+            if not pieces:
+                continue
+            self.needed[number] = pieces - slack
+            layouts = [np.arange(shift, len(hashed), PIECE) for shift in range(PIECE)]
+            chosen = min((x for x in layouts if len(x) == pieces), key=lambda x: common[hashed[x]].sum())
+            keys.append(hashed[chosen])
+            bases.append((number << PLACE_BITS) + (1 << PLACE_BITS - 1) - chosen)
+        key = np.concatenate(keys)
+        self.bases = np.concatenate(bases)[np.argsort(key, kind="stable")]
+        self.count = np.bincount(key, minlength=1 << HASH_BITS)
+        self.first = np.cumsum(self.count) - self.count
+        self.longest = max((len(item) for _, item in items), default=0)
+
+    def proposals(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, start, stop) of the parts of the text that have enough of an item's pieces in place."""
+        step = max(_CHUNK, 4 * self.longest)
+        for at in range(0, len(text), step):
+            hashed = gram_hashes(text[at : at + step + 2 * self.longest])
+            count = self.count.take(hashed)
+            hits = np.flatnonzero(count)
+            count = count[hits]
+            ends = np.cumsum(count)
+            entry = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[hashed[hits]] - ends + count, count)
+            # a piece found at its place in a copy gives the copy's start, up to the edits before it
+            start = np.sort(self.bases[entry] + np.repeat(hits, count))
+            item = start >> PLACE_BITS
+            last = np.arange(len(start)) + self.needed[item] - 1
+            near = np.flatnonzero(last < len(start))
+            near = near[start[last[near]] - start[near] <= self.slack[item[near]]]
+            begin = stop = number = last_place = -1
+            for n, place in zip(item[near].tolist(), (start[near] & (1 << PLACE_BITS) - 1).tolist(), strict=True):
+                place += at - (1 << PLACE_BITS - 1)
+                slack = int(self.slack[n])
+                if n != number or place > last_place + slack:
+                    if number >= 0:
+                        yield number, begin, stop
+                    number, begin = n, place - slack
+                last_place, stop = place, place + len(self.items[n][1]) + slack
+            if number >= 0:
+                yield number, begin, stop
+
+
+    def plausible(self, text: np.ndarray, places: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+        """The proposals where a part of the item lies within its share of the edits.
+
+        Of the parts of an item, of at most 64 bytes each, one has no more than the mean
+        of the edits.  Each part takes one machine word, and many are searched at once.
+        """
+        places = sorted(places, key=lambda place: place[2] - place[1] - len(self.items[place[0]][1]))
+        for at in range(0, len(places), _TOGETHER):
+            some = places[at : at + _TOGETHER]
+            parts, owner, most, place, width = [], [], [], [], 0
+            for k, (number, begin, stop) in enumerate(some):
+                item = self.items[number][1]
+                count = -(-len(item) // 64)
+                cuts = [len(item) * n // count for n in range(count + 1)]
+                parts += [item[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+                owner += [k] * count
+                most += [int(self.slack[number]) // count] * count
+                place += [begin + cut for cut in cuts[:-1]]
+                width = max(width, stop - begin - len(item) + len(parts[-1]))
+            owner = np.array(owner)
+            best = _least_edits(text, np.array(place), width, parts)
+            for k in np.unique(owner[best <= np.array(most)]).tolist():
+                yield some[k]
+
+
+def _least_edits(text: np.ndarray, place: np.ndarray, width: int, parts: list[bytes]) -> np.ndarray:
+    """Per part the smallest edit distance to anything in ``width`` bytes of the text from its place on."""
+    known = {part: n for n, part in enumerate(dict.fromkeys(parts))}
+    match = np.zeros((len(known), 256), np.uint64)
+    for part, n in known.items():
+        for i, c in enumerate(part):
+            match[n, c] |= _BITS[i]
+    match, row = match.ravel(), np.array([known[part] for part in parts]) * 256
+    size = np.array(list(map(len, parts)))
+    top, one = (size - 1).astype(np.uint64), np.uint64(1)
+    plus, minus = np.full(len(parts), ~np.uint64(0)), np.zeros(len(parts), np.uint64)
+    score, best = size.copy(), size.copy()
+    for step in range(width):
+        equal = match.take(row + text.take(place + step, mode="clip"))
+        diagonal = (((equal & plus) + plus) ^ plus) | equal
+        up, down = minus | ~(diagonal | plus), plus & diagonal
+        score += (up >> top & one).view(np.int64) - (down >> top & one).view(np.int64)
+        np.minimum(best, score, out=best)
+        up, down, equal = up << one, down << one, equal | minus
+        plus, minus = down | ~(equal | up), up & equal
+    return best
 
 
-def word_starts(text: np.ndarray) -> np.ndarray:
-    """Positions of characters that follow a blank or a padding zero."""
-    letter = text > 32
-    letter[1:] &= text[:-1] <= 32
-    return np.flatnonzero(letter)
+def _as_words(item: bytes) -> re.Pattern[bytes]:
+    letter = rb"[a-z0-9\x80-\xff]"
+    return re.compile(b"(?<!" + letter + b")" + re.escape(item) + b"(?!" + letter + b")")
 
 
-class ItemIndex:
-    """The hashed windows of all items of one window length."""
-
-    def __init__(self, items: list[tuple[object, bytes]], reach: int):
-        self.walk, self.reach, self.items = Walk.of(reach), reach, items
-        keys, entries = [], []
-        for number, (_, item) in enumerate(items):
-            text = np.frombuffer(item + bytes(2 * reach), np.uint8)
-            starts = word_starts(text)
-            starts = starts[(starts <= len(item) - reach) | (starts == starts[:1])]
-            keys.append(self.walk.hashes(text, starts))
-            entries.append(np.stack([np.full(len(starts), number), starts]))
-        self.tables = []
-        for table in range(TABLES):
-            key, entry = np.concatenate([k[table] for k in keys]), np.concatenate(entries, 1)
-            order = np.argsort(key, kind="stable")
-            known = np.zeros(1 << 20, bool)
-            known[(key >> np.uint64(44)).astype(np.int64)] = True
-            self.tables.append((key[order], entry[:, order], known))
-
-    def proposals(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, place in the text, place in the item) of windows that share a hash."""
-        for at in range(0, len(starts), _CHUNK):
-            some = starts[at : at + _CHUNK]
-            for key, (keys, entries, known) in zip(self.walk.hashes(text, some), self.tables, strict=True):
-                likely = np.flatnonzero(known.take((key >> np.uint64(44)).astype(np.int64)))
-                low, high = (np.searchsorted(keys, key[likely], side) for side in ("left", "right"))
-                for place, a, b in zip(some[likely][high > low], low[high > low], high[high > low], strict=True):
-                    yield from ((int(n), int(place), int(offset)) for n, offset in entries[:, a:b].T)
-
-
-def _matches(batches: Iterator[pa.RecordBatch], indexes: list[ItemIndex], most: float) -> Iterator[pa.RecordBatch]:
-    pad = bytes(2 * max((i.reach for i in indexes), default=0) + 1)
+def _matches(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
+    tiny = [(item_id, _as_words(item)) for item_id, item in index.items if len(item) < PIECE]
     for batch in batches:
         texts = [normalised(t.as_py()) for t in batch.column(1)]
-        begins = np.cumsum([0, *(len(t) + len(pad) for t in texts)]) + len(pad)
-        text = np.frombuffer(pad + pad.join(texts) + pad, np.uint8)
-        starts = word_starts(text)
-        rows: dict[tuple[int, object], int] = {}
-        for index in indexes:
-            tried: set[tuple[int, int, int]] = set()
-            for number, place, offset in index.proposals(text, starts):
-                item_id, item = index.items[number]
-                doc = int(np.searchsorted(begins, place, "right")) - 1
-                slack = int(most * len(item))
-                at = place - offset - int(begins[doc])
-                if (number, doc, at // (slack + 1)) in tried:
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        rows: dict[tuple[int, object], int] = {(d, item_id): 0 for item_id, word in tiny for d, t in enumerate(texts) if word.search(t)}
+        text = np.frombuffer(b"\0".join(texts), np.uint8)
+        for number, begin, stop in index.plausible(text, list(index.proposals(text))):
+            item_id, item = index.items[number]
+            slack = int(index.slack[number])
+            for doc in range(int(np.searchsorted(begins, max(0, begin), "right")) - 1, min(len(texts), int(np.searchsorted(begins, stop)))):
+                start = int(begins[doc])
+                if len(item) < SHORT:
+                    if _as_words(item).search(texts[doc], max(0, begin - start), max(0, stop - start + 1)):
+                        rows[doc, item_id] = 0
                     continue
-                tried.add((number, doc, at // (slack + 1)))
-                whole = texts[doc]
-                near = whole[max(0, at - 2 * slack - 1) : max(0, at + len(item) + 2 * slack + 1)]
-                if (edits := 0 if item in near else edit_distance_within(item, near)) <= slack:
+                near = texts[doc][max(0, begin - start) : max(0, stop - start)]
+                if len(near) >= len(item) - slack and (edits := 0 if item in near else edit_distance_within(item, near)) <= slack:
                     rows[doc, item_id] = min(edits, rows.get((doc, item_id), edits))
         docs = batch.column(0).take(pa.array([d for d, _ in rows], pa.int64()))
         yield pa.RecordBatch.from_arrays([docs, pa.array([i for _, i in rows], pa.int64()), pa.array(rows.values(), pa.int64())], ["doc_id", "item_id", "edits"])
@@ -153,24 +195,23 @@ def contaminated(docs: DataFrame, items: DataFrame, most: float = 0.2) -> DataFr
 
     An item is held if its edit distance in bytes to a part of the text is at most
     ``most`` of its length, A-Z in lower case and white space as blanks.  Null or
-    empty texts hold nothing; items of fewer than 16 bytes are too short to tell
-    and are not looked for.  A repeated document gives its rows again.  The items
+    empty texts hold nothing; items of fewer than 16 bytes must stand there without
+    edits and as whole words.  A repeated document gives its rows again.  The items
     are sent to the executors in blocks of a bounded size.
     """
-    items = items.where(F.octet_length("text") >= 2 * REACHES[0]).select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
+    items = items.where(F.octet_length("text") > 0).select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    if most > 0.2:
+        raise ValueError("copies with more than a fifth of the bytes edited may keep no piece")
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        by_reach = defaultdict(list)
-        for item_id, text in part:
-            by_reach[max(r for r in REACHES if 2 * r <= len(text))].append((item_id, normalised(text)))
-        shared = docs.sparkSession.sparkContext.broadcast(dict(by_reach))
+        shared = docs.sparkSession.sparkContext.broadcast([(item_id, normalised(text)) for item_id, text in part])
 
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            return _matches(batches, [ItemIndex(v, reach) for reach, v in shared.value.items()], most)
+            return _matches(batches, ItemIndex(shared.value, most))
 
         rows = texts.mapInArrow(match, "doc_id long, item_id long, edits long")
         found = rows if found is None else found.union(rows)

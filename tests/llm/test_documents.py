@@ -171,6 +171,28 @@ def test_contamination_finds_edited_items(spark, none):
     assert contamination.contaminated(none, benchmark).count() == 0
 
 
+def test_no_copy_within_the_limit_is_missed(spark):
+    """Copies with a fifth of their bytes edited, at random or evenly spread, against the edit distance to every text."""
+    r = random.Random(12)
+    items = [(k, prose(r, 60)[: r.choice([16, 19, 40, 90, 230])]) for k in range(60)] + [(90, "Short one"), (91, "ox")]
+    texts = [(900, "a short one, and an OX"), (901, "oxen of a short onerous day")]
+    for k, item in items[:60]:
+        n = len(item) // 5
+        for spread in (0, 1):
+            chars = list(item)
+            for at in range(4, 5 * n, 5) if spread else r.sample(range(len(chars)), n):
+                chars[at] = "#" if spread else r.choice(["", "#", chars[at] + "#"])
+            texts.append((2 * k + spread, f"{prose(r, 9)} {''.join(chars)} {prose(r, 9)}"))
+    expected = {(900, 90, 0), (900, 91, 0)}
+    for doc, text in texts:
+        for k, item in items[:60]:
+            edits = contamination.edit_distance_within(item.lower().encode(), text.lower().encode())
+            expected |= {(doc, k, edits)} if edits <= int(0.2 * len(item)) else set()
+    tables = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {tuple(x) for x in contamination.contaminated(*tables).collect()}
+    assert found == expected and len(expected) >= 122
+
+
 def test_repeats_to_the_byte(docs, rows, none):
     seen, expected = set(), {}
     for i, text in sorted({(i, t) for i, t, _ in rows if i is not None}):
