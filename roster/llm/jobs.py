@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.llm import archives, contamination, licences, mixing, personal_data, quality, repeats, sharding, simhash
+from roster.llm import (
+    archives,
+    clustering,
+    contamination,
+    licences,
+    mixing,
+    odd_sketch,
+    personal_data,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+)
 from roster.llm.tables import documents
 
 
@@ -68,3 +80,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's bytes covered by earlier passages of 100 bytes, and the hash of what is left."""
     kept = repeats.without_repeats(documents(spark, root))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest id of those that share 85% of their word shingles, directly or over others."""
+    groups = odd_sketch.similar_groups(documents(spark, root), shingle=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector of ``embeddings`` with its cluster after five rounds of k-means, and how tight the clusters are."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    return clustering.cluster_vectors(vectors, clusters=40, rounds=5, dims=64, scale=256, salt="2:")
