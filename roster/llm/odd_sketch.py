@@ -121,52 +121,53 @@ def linked_pairs(
                 label[label == label[j]] = label[i]
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows (cell, node, block, sketch, samples, grams), sorted by cell."""
-    cell, rows = None, []
+def _compare(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows (cell, node, block, text), sorted by cell and node."""
+    cell, nodes, blocks, sets = None, [], [], []
 
     def found() -> Iterator[pa.RecordBatch]:
-        if len(rows) > 1:
-            nodes, blocks, sketches, samples, grams = zip(*rows, strict=True)
-            prints = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(rows), -1)
-            sets = [np.frombuffer(g, np.uint64) for g in grams]
-            links = list(linked_pairs(sets, prints, np.array(samples), np.array(blocks), percent))
+        if len(nodes) > 1:
+            sketches, samples = zip(*map(odd_sketch, sets), strict=True)
+            sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(nodes), -1)
+            links = list(linked_pairs(sets, sketches, np.array(samples), np.array(blocks), percent))
             if links:
                 ends = [pa.array([nodes[pair[k]] for pair in links], pa.binary()) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
-        rows.clear()
+        for column in (nodes, blocks, sets):
+            column.clear()
 
     for batch in batches:
-        for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if key != cell:
+        for key, node, block, text in zip(*batch.columns, strict=True):
+            if (key := key.as_py()) != cell:
                 yield from found()
                 cell = key
-            rows.append(row)
+            if not nodes or nodes[-1] != node.as_py():  # else the same row again
+                nodes.append(node.as_py())
+                blocks.append(block.as_py())
+                sets.append(shingle_set(text.as_py(), shingle))
     yield from found()
 
 
-def _links(nodes: DataFrame, sets: DataFrame, percent: int, most_sets: int, most_grams: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar ``nodes``, whose sets are found in ``sets``."""
+def _links(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int, most_sets: int, most_grams: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar ``nodes``, whose texts are found by ``hash`` and ``id``."""
     banded = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("sharing")).where("sharing > 1")
     banded = stored(banded.join(shared.drop("sharing"), "band"), "bands")
     families = connected_components(banded.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     member = banded.select("node", "n").distinct().join(families, "node")
     blocks = F.ceil(F.greatest(F.count("*") / most_sets, F.sum("n") / most_grams)).cast("int").alias("blocks")
-    sized = stored(member.groupBy("component").agg(blocks), "families")
-    member = member.join(sized, "component")
-    whole = member.where("blocks = 1").select(F.hex("component").alias("cell"), "node", F.lit(1).alias("blocks"))
+    member = stored(member.join(member.groupBy("component").agg(blocks), "component"), "families")
+    whole = member.where("blocks = 1").select(F.hex("component").alias("cell"), "node", "blocks")
     large = banded.join(member.where("blocks > 1").select("node"), "node")
     by_band = large.join(large.groupBy("band").agg(blocks), "band").select(F.col("band").cast("string"), "node", "blocks")
     placed = whole.union(by_band).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     # the cell of two blocks is named by the lower and the higher one
     met = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     cells = met.select(F.concat_ws(":", "cell", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node", "block")
-    # equal sets are equal in all columns, so any of their rows will do
-    needed = sets.select("node", "sketch", "samples", "grams").join(member.select("node"), "node", "left_semi").dropDuplicates(["node"])
-    rows = cells.join(needed, "node")
-    rows = rows.select("cell", "node", "block", "sketch", "samples", "grams").repartition("cell").sortWithinPartitions("cell", "node")
-    return rows.mapInArrow(lambda batches: _compare(batches, percent), "a binary, b binary")
+    cells = cells.join(nodes.select("node", "sample.hash", F.col("sample.id").alias("of")), "node")
+    rows = cells.join(texts, (texts["hash"] == cells["hash"]) & texts["id"].eqNullSafe(cells["of"]))
+    rows = rows.select("cell", "node", "block", "text").repartition("cell").sortWithinPartitions("cell", "node")
+    return rows.mapInArrow(lambda batches: _compare(batches, shingle, percent), "a binary, b binary")
 
 
 def similar_groups(
@@ -192,26 +193,22 @@ def similar_groups(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part, out = batch.slice(start, 256), []
-                for text in part.column(1):
-                    grams = shingle_set(text.as_py(), shingle)
-                    content = grams.tobytes()
-                    sketch, samples = odd_sketch(grams)
-                    bands = band_values(grams).view(np.int64) if len(grams) else []
-                    out.append((len(grams), xxhash.xxh3_128_digest(content), bands, sketch, samples, content))
-                kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.binary())
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", "n", "node", "bands", "sketch", "samples", "grams"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+            out = []
+            for text in batch.column(2):
+                grams = shingle_set(text.as_py(), shingle)
+                out.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()), band_values(grams).view(np.int64) if len(grams) else []))
+            kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)] if out else [pa.array([], k) for k in kinds]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "hash", "n", "node", "bands"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).cast("binary").alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = rows.mapInArrow(described, f"id {kind}, n long, node binary, bands array<long>, sketch binary, samples int, grams binary")
-    rows = stored(rows, "shingle-sets")
+    rows = stored(texts.mapInArrow(described, f"id {kind}, hash long, n long, node binary, bands array<long>"), "shingle-sets")
     filled = rows.where("n > 0")
-    first = filled.groupBy("node").agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    first = stored(first, "distinct-sets")
-    groups = connected_components(_links(first, filled, percent, most_sets, most_grams))
+    # equal sets are equal in all that comes from them, so any of their rows will do
+    sample, same = F.min(F.struct("hash", "id")).alias("sample"), [F.first(c).alias(c) for c in ("n", "bands")]
+    first = stored(filled.groupBy("node").agg(F.min("id").alias("first"), sample, *same), "distinct-sets")
+    groups = connected_components(_links(first, texts, shingle, percent, most_sets, most_grams))
     first = first.select("node", "first")
     members = stored(groups.join(first, "node"), "linked")
     least = members.groupBy("component").agg(F.min("first").alias("linked"))
