@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roster import OPEN_END
@@ -108,6 +108,40 @@ def merge_drops(
     return dim
 
 
+def history_of_drops(
+    drops: DataFrame,
+    drop_col: str,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    initial_valid_from: str = INITIAL_VALID_FROM,
+) -> DataFrame:
+    """The dimension that merging every dated drop in order gives, found in one pass.
+
+    A version is a run of neighbouring drops that hold a key with the same tracked
+    values; one sort per key finds where runs start and end.  Nothing is written, and
+    no state is read again.  ``drops`` holds at most one row per key and drop.
+    """
+    dates = drops.agg(F.sort_array(F.collect_set(drop_col))).scalar()
+    cols = list(keys) + [c for c in tracked if c not in keys]
+    rows = drops.dropna(subset=list(keys)).select(*cols, drop_col, row_hash(tracked).alias("hash_diff"))
+    rows = rows.withColumn("_dates", dates).withColumn("_place", F.array_position("_dates", F.col(drop_col)).cast("int"))
+    w = Window.partitionBy(*keys).orderBy("_place")
+    goes_on = (F.lead("_place").over(w) == F.col("_place") + 1) & (F.lead("hash_diff").over(w) == F.col("hash_diff"))
+    came_on = (F.lag("_place").over(w) == F.col("_place") - 1) & (F.lag("hash_diff").over(w) == F.col("hash_diff"))
+    rows = rows.select("*", F.coalesce(goes_on, F.lit(False)).alias("_goes_on"), F.coalesce(came_on, F.lit(False)).alias("_came_on"))
+    last = F.min(F.when(~F.col("_goes_on"), F.col("_place"))).over(w.rowsBetween(0, Window.unboundedFollowing))
+    runs = rows.withColumn("_next", F.get("_dates", last)).filter(~F.col("_came_on"))
+    first = F.when(F.col("_place") == 1, F.to_date(F.lit(initial_valid_from))).otherwise(F.col(drop_col))
+    runs = runs.withColumns(
+        {
+            "valid_from": first,
+            "valid_to": F.coalesce(F.date_sub("_next", 1), F.to_date(F.lit(OPEN_END))),
+            "is_current": F.col("_next").isNull(),
+        }
+    )
+    return runs.withColumn("surrogate_key", surrogate_key(*keys, "valid_from")).select("surrogate_key", *cols, *SCD_COLUMNS)
+
+
 def versions_from_updates(
     rows: DataFrame,
     keys: Sequence[str],
@@ -121,8 +155,6 @@ def versions_from_updates(
     keep the later.  A grouped ``max_by`` per key and date reduces the rows
     before the per-key window.
     """
-    from pyspark.sql import Window
-
     day = F.to_date(F.col(updated_col))
     others = [c for c in rows.columns if c not in keys]
     per_day = rows.groupBy(*keys, day.alias("_day")).agg(F.max_by(F.struct(*others), F.col(updated_col)).alias("x"))

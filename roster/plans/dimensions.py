@@ -5,28 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.functions.codes import org_type
-from roster.operators.scd import merge_drops, scd2_merge, versions_from_updates
+from roster.operators.scd import history_of_drops, scd2_merge, versions_from_updates
 from roster.plans import AS_OF
 from roster.plans.facts import TRACKED_DIMENSION_COLUMNS, worker_job_frame
 from roster.plans.feeds import stage_lines
-from roster.plans.source_layer import ORG_CODE, apply_rescinds
 from roster.session import run_dir
 from roster.sources.tables import Tables
 
 SCD_OUT = ["surrogate_key", "valid_from", "valid_to", "is_current", "hash_diff"]
 
 
-def _merge_reference(spark: SparkSession, drops: DataFrame, key: str, label: str) -> DataFrame:
-    """Merge every ``dt`` drop of a reference table in date order; tracked = all but ``dt``."""
+def _history(drops: DataFrame, key: str) -> DataFrame:
+    """Type-2 history of a reference table over its ``dt`` drops; tracked = all but ``dt``."""
     drops = drops.dropDuplicates([key, "dt"])
-    tracked = [c for c in drops.columns if c not in (key, "dt")]
-    return merge_drops(drops, "dt", [key], tracked, run_dir(spark, label))
+    return history_of_drops(drops, "dt", [key], [c for c in drops.columns if c not in (key, "dt")])
 
 
 def merge_job_profile_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of job profiles across catalogue drops."""
-    dim = _merge_reference(spark, Tables(spark, root).job_profiles, "job_profile_id", "dim-job-profile")
+    dim = _history(Tables(spark, root).job_profiles, "job_profile_id")
     return dim.select(
         "surrogate_key",
         "job_profile_id",
@@ -45,7 +42,7 @@ def merge_job_profile_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_location_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of work locations across location drops."""
-    dim = _merge_reference(spark, Tables(spark, root).locations, "location_id", "dim-location")
+    dim = _history(Tables(spark, root).locations, "location_id")
     return dim.select(
         "surrogate_key", "location_id", "valid_from", "valid_to", "is_current", "hash_diff", "location_name", "city", "country", "inactive"
     )
@@ -58,7 +55,7 @@ def merge_grade_profile_dimension(spark: SparkSession, root: str) -> DataFrame:
         .grade_profiles.withColumnRenamed("pay_range_minimjum", "pay_range_minimum")
         .withColumnRenamed("number_of_segements", "number_of_segments")
     )
-    dim = _merge_reference(spark, gp, "grade_profile_id", "dim-grade-profile")
+    dim = _history(gp, "grade_profile_id")
     return dim.select(
         "surrogate_key",
         "grade_profile_id",
@@ -77,7 +74,7 @@ def merge_grade_profile_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_department_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of supervisory organizations across the department drops."""
-    dim = _merge_reference(spark, Tables(spark, root).departments, "department_id", "dim-department")
+    dim = _history(Tables(spark, root).departments, "department_id")
     return dim.select(
         "surrogate_key", "department_id", "valid_from", "valid_to", "is_current", "hash_diff", "department_name", "parent_dept_id", "owner_ein", "active"
     )
@@ -108,7 +105,7 @@ def merge_position_dimension(spark: SparkSession, root: str) -> DataFrame:
         F.max_by(F.struct(*POSITION_TRACKED), F.col("line_number")).alias("x")
     )
     drops = latest.select("dt", "position_id", "x.*")
-    dim = merge_drops(drops, "dt", ["position_id"], POSITION_TRACKED, run_dir(spark, "dim-position"))
+    dim = history_of_drops(drops, "dt", ["position_id"], POSITION_TRACKED)
     return dim.select(
         "surrogate_key",
         "position_id",
@@ -133,39 +130,29 @@ def merge_worker_profile_dimension(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _org_ids(t: Tables, kind: str) -> DataFrame:
-    org = apply_rescinds(t.worker_organization.withColumn("org_type", org_type()), t.rescinds, ORG_CODE)
-    live = org.filter(F.col("idp_obsolete_date").isNull() & (F.col("org_type") == kind) & F.col("organization_id").isNotNull())
-    return live.groupBy("organization_id").agg(
-        F.min("transaction_effective_date").alias("first_assigned"), F.countDistinct("employee_id").alias("_n")
-    )
-
-
-def _org_dimension(spark: SparkSession, root: str, kind: str, key: str) -> DataFrame:
-    """Dimension of organization ids of one type as observed in the assignment feed."""
-    ids = _org_ids(Tables(spark, root), kind).select(F.col("organization_id").alias(key), "first_assigned")
-    dim = scd2_merge(None, ids, [key], ["first_assigned"], AS_OF)
-    return dim.select("surrogate_key", key, "first_assigned", *SCD_OUT[1:])
+def _organization_history(spark: SparkSession, root: str, kind: str, key: str) -> DataFrame:
+    """Type-2 history of the organizations of one type."""
+    drops = Tables(spark, root).organizations.filter(F.col("organization_type") == kind).withColumnRenamed("organization_id", key)
+    return _history(drops, key)
 
 
 def merge_company_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 dimension of companies, keyed by the ids the organization feed assigns."""
-    return _org_dimension(spark, root, "Company", "company_id")
+    """Type-2 history of companies across the organization drops."""
+    dim = _organization_history(spark, root, "Company", "company_id")
+    return dim.select("surrogate_key", "company_id", "organization_name", "company_currency", "business_unit", *SCD_OUT[1:])
 
 
 def merge_cost_center_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 dimension of cost centers, keyed by the ids the organization feed assigns."""
-    return _org_dimension(spark, root, "Cost Center", "cost_center_id")
+    """Type-2 history of cost centers across the organization drops."""
+    dim = _organization_history(spark, root, "Cost Center", "cost_center_id")
+    return dim.select("surrogate_key", "cost_center_id", "organization_code", "organization_name", "hierarchy", *SCD_OUT[1:])
 
 
 def merge_matrix_org_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 dimension of matrix organizations named by job profiles, merged per catalogue drop."""
-    jp = Tables(spark, root).job_profiles.filter(F.col("job_matrix").isNotNull())
-    drops = jp.groupBy("dt", F.col("job_matrix").alias("matrix_organization_id")).agg(
-        F.countDistinct("job_profile_id").cast("bigint").alias("job_profiles")
-    )
-    dim = merge_drops(drops, "dt", ["matrix_organization_id"], ["job_profiles"], run_dir(spark, "dim-matrix-org"))
-    return dim.select("surrogate_key", "matrix_organization_id", "job_profiles", *SCD_OUT[1:])
+    """Type-2 history of matrix organizations across their drops, with the source's misspelt headers fixed."""
+    dim = _history(Tables(spark, root).matrix_organizations, "matrix_organization_id")
+    name, code = (F.col(f"maxtrix_organization_{c}").alias(f"matrix_organization_{c}") for c in ("name", "code"))
+    return dim.select("surrogate_key", "matrix_organization_id", name, code, "matrix_organization_status", *SCD_OUT[1:])
 
 
 INCREMENTAL_TRACKED = [c for c in TRACKED_DIMENSION_COLUMNS if c not in ("employee_id", "effective_date_from")]

@@ -170,7 +170,7 @@ def movement_frame(
     dim = dim.filter(F.col("effective_date_from") <= F.to_date(F.lit(as_of)))
     lv = level_lookup(job_profiles)
     dim = dim.join(lv, dim["job_profile_id"] == lv["_jp"], "left").drop("_jp")
-    dim = dim.withColumn("work_model_type", F.col("job.work_model_type"))
+    dim = dim.withColumns({"work_model_type": F.col("job.work_model_type"), "position_id": F.col("job.position_id")})
     w = Window.partitionBy("employee_id").orderBy("effective_date_from")
     carried = [
         "surrogate_key",
@@ -186,6 +186,8 @@ def movement_frame(
         "location",
         "supervisory_organization",
         "work_model_type",
+        "position_id",
+        "effective_date_from",
     ]
     dim = dim.select("*", *[F.lag(c).over(w).alias("p_" + c) for c in carried])
     c, p = F.col, (lambda n: F.col("p_" + n))
@@ -304,35 +306,6 @@ def movement_org_measures(spark: SparkSession, root: str) -> DataFrame:
     return _movement(spark, root).select("employee_id", "effective_date", *ORG_MEASURES)
 
 
-def build_movement_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Worker movement fact: current and prior attributes, dimension keys and 28 measures."""
-    m = _movement(spark, root)
-    return m.select(
-        "surrogate_key",
-        "employee_id",
-        "effective_date",
-        "effective_date_to",
-        "status_code",
-        F.col("p_status_code").alias("prior_status_code"),
-        "job_profile_id",
-        F.col("p_job_profile_id").alias("prior_job_profile_id"),
-        "compensation_grade_proposed",
-        F.col("p_compensation_grade_proposed").alias("prior_compensation_grade_proposed"),
-        "supervisory_organization",
-        F.col("p_supervisory_organization").alias("prior_supervisory_organization"),
-        "location",
-        F.col("p_location").alias("prior_location"),
-        "company_id",
-        F.col("p_company_id").alias("prior_company_id"),
-        "cost_center_id",
-        F.col("p_cost_center_id").alias("prior_cost_center_id"),
-        "base_pay_proposed_amount",
-        F.col("p_base_pay_proposed_amount").alias("prior_base_pay_proposed_amount"),
-        F.col("p_surrogate_key").alias("prior_surrogate_key"),
-        *ALL_MEASURES,
-    )
-
-
 # ------------------------------------------------------------ headcount snapshots
 def month_end_jobs(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, months: int = 24) -> DataFrame:
     """The job row in force of each active or on-leave worker at each month-end, with its status that day."""
@@ -354,9 +327,9 @@ def headcount_frame(
 
     The row in force on each month-end is found first (interval explosion over
     the snapshot window), then its status is evaluated on that day; terminated
-    rows are dropped after, never before, choosing the row.  Pay and company
-    in force come from the same explosion of their own histories, joined on
-    (worker, snapshot date), which is unique on every side.
+    rows are dropped after, never before, choosing the row.  Pay, company and
+    cost center in force come from the same explosion of their own histories,
+    joined on (worker, snapshot date), which is unique on every side.
     """
     spine = month_end_spine(as_of, months)
     first, last = spine[0], spine[-1]
@@ -368,14 +341,15 @@ def headcount_frame(
         "job_profile_id",
         "supervisory_organization",
         "location",
+        "position_id",
     )
     pay = snapshot_expand(
         pay_winners(worker_compensation, rescinds), "transaction_effective_date", "idp_calc_end_date", first, last
     ).select("employee_id", "snapshot_date", "compensation_grade_proposed", "base_pay_proposed_amount")
-    org = org_winners(worker_organization, rescinds).filter(F.col("org_type") == "Company")
-    co = snapshot_expand(org, "transaction_effective_date", "idp_calc_end_date", first, last).select(
-        "employee_id", "snapshot_date", F.col("organization_id").alias("company_id")
-    )
+    org = org_winners(worker_organization, rescinds).filter(F.col("org_type").isin("Company", "Cost Center"))
+    of_type = lambda kind, name: F.max(F.when(F.col("org_type") == kind, F.col("organization_id"))).alias(name)
+    org = snapshot_expand(org, "transaction_effective_date", "idp_calc_end_date", first, last).groupBy("employee_id", "snapshot_date")
+    co = org.agg(of_type("Company", "company_id"), of_type("Cost Center", "cost_center_id"))
     fact = jobs.join(co, ["employee_id", "snapshot_date"], "left").join(pay, ["employee_id", "snapshot_date"], "left")
     return fact.select(
         "snapshot_date",
@@ -388,10 +362,6 @@ def headcount_frame(
         "company_id",
         "compensation_grade_proposed",
         "base_pay_proposed_amount",
+        "cost_center_id",
+        "position_id",
     )
-
-
-def build_headcount_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Month-end headcount snapshot for the 24 month-ends up to the report date."""
-    t = Tables(spark, root)
-    return headcount_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds)

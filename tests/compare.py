@@ -11,6 +11,7 @@ import duckdb
 
 PLAN_MODULES = [
     "roster.plans.source_layer",
+    "roster.plans.star",
     "roster.plans.facts",
     "roster.plans.workforce_reports",
     "roster.plans.flat_reports",
@@ -26,7 +27,7 @@ PLAN_MODULES = [
 TABLES = [
     "worker_job", "worker_organization", "worker_compensation", "rescinds", "worker_profile", "feed_lines",
     "departments", "job_profiles", "grade_profiles", "locations", "employees", "employee_transactions",
-    "job_classifications", "profile_feed_lines",
+    "job_classifications", "profile_feed_lines", "organizations", "matrix_organizations",
 ]
 
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from roster.operators.scd import merge_drops
+from roster.operators.scd import history_of_drops, merge_drops
 from roster.plans.nightly_dimensions import COUNTS, refresh_night, refresh_nights
 from roster.session import run_dir
 from roster.sources.sinks import read_table
@@ -19,3 +19,14 @@ def test_nights_equal_one_merge_of_all_drops(spark):
     stored = sorted(map(str, read_table(spark, f"{store}/site").collect()))
     assert stored == sorted(map(str, merge_drops(drops["site"], "dt", ["site"], ["name"], run_dir(spark, "drops-test")).collect()))
     assert refresh_nights(drops, store).count() == 3 and stored == sorted(map(str, read_table(spark, f"{store}/site").collect()))
+
+
+def test_history_in_one_pass_equals_merges_in_turn(spark):
+    days = [dt.date(2025, 12, day) for day in (1, 4, 5, 9)]
+    held = {"stays": "aaaa", "changes": "abba", "leaves": "aa..", "returns": "a.a.", "late": "..ab", "back and forth": "abab", "nameless": "0a00"}
+    rows = [(key, {"0": None}.get(value, value), day) for key, values in held.items() for value, day in zip(values, days, strict=True) if value != "."]
+    drops = spark.createDataFrame([*rows, (None, "a", days[0])], "site string, name string, dt date")
+    found = history_of_drops(drops, "dt", ["site"], ["name"])
+    merged = merge_drops(drops, "dt", ["site"], ["name"], run_dir(spark, "drops-test"))
+    assert found.columns == merged.columns and sorted(map(str, found.collect())) == sorted(map(str, merged.collect()))
+    assert history_of_drops(drops.limit(0), "dt", ["site"], ["name"]).count() == 0
