@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from roster.operators.hierarchy import closure_pairs, defects, walk_ancestors
 from roster.plans import AS_OF
 from roster.plans.facts import headcount_frame
+from roster.plans.monthly_aggregates import latest_active
 from roster.plans.source_layer import current_job_rows
-from roster.plans.workforce_reports import _latest_active, latest_profile
+from roster.plans.workforce_reports import latest_profile
 from roster.sources.tables import Tables
 
 LEVELS = 15
@@ -122,7 +123,7 @@ def headcount_by_org_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Active headcount per department including every department below it."""
     t = Tables(spark, root)
     fact = headcount_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds)
-    direct = _latest_active(fact).groupBy(F.col("supervisory_organization").alias("department_id")).agg(
+    direct = latest_active(fact).groupBy(F.col("supervisory_organization").alias("department_id")).agg(
         F.countDistinct("employee_id").alias("direct_headcount")
     )
     depts = _dept_edges(t).select(F.col("node").alias("department_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster.functions.codes import code_key
@@ -10,7 +10,8 @@ from roster.functions.dates import age_band, completed_years, generation
 from roster.functions.numeric import pct, round_half_up
 from roster.operators.reporting import band, key_set_diff, share_of_group, top_k
 from roster.plans import AS_OF
-from roster.plans.facts import ALL_MEASURES, headcount_frame, movement_frame, worker_job_frame
+from roster.plans import monthly_aggregates as monthly
+from roster.plans.facts import headcount_frame, movement_frame
 from roster.plans.source_layer import current_job_rows, job_history, pay_winners
 from roster.sources.tables import Tables
 
@@ -21,12 +22,6 @@ def _headcount(t: Tables) -> DataFrame:
     return headcount_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds)
 
 
-def _latest_active(fact: DataFrame) -> DataFrame:
-    latest = fact.agg(F.max("snapshot_date").alias("_latest"))
-    rows = fact.join(latest, fact["snapshot_date"] == latest["_latest"], "left_semi")
-    return rows.filter(F.col("status_code") == "A")
-
-
 def _movement(t: Tables) -> DataFrame:
     return movement_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds, t.job_profiles)
 
@@ -43,49 +38,22 @@ def _current(t: Tables) -> DataFrame:
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row dashboard summary: headcount, movement rows, average pay, companies, departments."""
     t = Tables(spark, root)
-    fact = _headcount(t)
-    latest = fact.agg(F.max("snapshot_date").alias("latest_snapshot_date"))
-    active = fact.join(latest, fact["snapshot_date"] == latest["latest_snapshot_date"], "inner").filter(
-        F.col("status_code") == "A"
-    )
-    summary = active.groupBy("latest_snapshot_date").agg(
-        F.countDistinct("employee_id").alias("headcount"),
-        round_half_up(F.avg(F.when(F.col("base_pay_proposed_amount") > 0, F.col("base_pay_proposed_amount"))), 2).alias(
-            "avg_base_pay"
-        ),
-        F.countDistinct("company_id").alias("company_count"),
-        F.countDistinct("supervisory_organization").alias("department_count"),
-    )
-    dim = worker_job_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds)
-    moves = dim.filter(F.col("effective_date_from") <= F.to_date(F.lit(AS_OF))).agg(F.count(F.lit(1)).alias("movement_rows"))
-    head = latest.join(summary, "latest_snapshot_date", "left")
-    out = head.unionByName(moves, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ["latest_snapshot_date", "headcount", "movement_rows", "avg_base_pay", "company_count", "department_count"]]
-    )
-    return out.select(
-        "latest_snapshot_date",
-        F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount"),
-        "movement_rows",
-        "avg_base_pay",
-        F.coalesce("company_count", F.lit(0)).cast("bigint").alias("company_count"),
-        F.coalesce("department_count", F.lit(0)).cast("bigint").alias("department_count"),
-    )
+    return monthly.summary(monthly.headcount_by_month(_headcount(t)), monthly.movements_by_month(_movement(t)))
+
+
+def _active_by(t: Tables, group: Column) -> DataFrame:
+    return monthly.active_workers(monthly.headcount_by_month(_headcount(t)), group)
 
 
 def headcount_by_company(spark: SparkSession, root: str) -> DataFrame:
     """Active workers at the latest month-end by company ('Unknown' when missing)."""
-    rows = _latest_active(_headcount(Tables(spark, root)))
-    return rows.groupBy(F.coalesce("company_id", F.lit("Unknown")).alias("company_id")).agg(
-        F.countDistinct("employee_id").alias("headcount")
-    )
+    return _active_by(Tables(spark, root), F.coalesce("company_id", F.lit("Unknown")).alias("company_id"))
 
 
 def headcount_by_department(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The departments with the most active workers at the latest snapshot."""
     t = Tables(spark, root)
-    counts = _latest_active(_headcount(t)).groupBy("supervisory_organization").agg(
-        F.countDistinct("employee_id").alias("headcount")
-    )
+    counts = _active_by(t, F.col("supervisory_organization"))
     ranked = top_k(counts, k, [F.col("headcount").desc(), F.col("supervisory_organization").asc_nulls_last()])
     names = _drop(t, "departments", "department_id").select(
         F.col("department_id"), F.trim("department_name").alias("department_name")
@@ -97,7 +65,7 @@ def headcount_by_department(spark: SparkSession, root: str, k: int = 20) -> Data
 def headcount_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Active workers at the latest snapshot by location, with city and country."""
     t = Tables(spark, root)
-    counts = _latest_active(_headcount(t)).groupBy("location").agg(F.countDistinct("employee_id").alias("headcount"))
+    counts = _active_by(t, F.col("location"))
     locs = _drop(t, "locations", "location_id").select("location_id", "location_name", "city", "country")
     out = counts.join(locs, counts["location"] == locs["location_id"], "left")
     return out.select("location", "location_name", "city", "country", "headcount")
@@ -105,29 +73,18 @@ def headcount_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 def headcount_trend(spark: SparkSession, root: str) -> DataFrame:
     """Active and on-leave workers at each month-end snapshot."""
-    fact = _headcount(Tables(spark, root))
-    return fact.groupBy("snapshot_date").agg(
-        F.countDistinct(F.when(F.col("status_code") == "A", F.col("employee_id"))).alias("active"),
-        F.countDistinct(F.when(F.col("status_code") == "L", F.col("employee_id"))).alias("on_leave"),
-        F.sum("headcount").cast("bigint").alias("headcount_sum"),
-    )
+    return monthly.trend(monthly.headcount_by_month(_headcount(Tables(spark, root))))
 
 
 # ------------------------------------------------------------------ movement
 def movement_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total of each of the 28 movement measures, one row per measure."""
-    m = _movement(Tables(spark, root))
-    sums = m.agg(*[F.sum(c).cast("bigint").alias(c) for c in ALL_MEASURES])
-    return sums.unpivot([], ALL_MEASURES, "measure", "total")
+    return monthly.measure_totals(monthly.movements_by_month(_movement(Tables(spark, root))))
 
 
 def regrettable_terminations(spark: SparkSession, root: str) -> DataFrame:
     """Regrettable termination total and distinct workers affected."""
-    m = _movement(Tables(spark, root))
-    return m.agg(
-        F.coalesce(F.sum("regrettable_termination_count"), F.lit(0)).cast("bigint").alias("regrettable_total"),
-        F.countDistinct(F.when(F.col("regrettable_termination_count") == 1, F.col("employee_id"))).alias("employees"),
-    )
+    return monthly.regrettable(monthly.movements_by_month(_movement(Tables(spark, root))))
 
 
 def termination_reasons(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
@@ -143,61 +100,15 @@ def termination_reasons(spark: SparkSession, root: str, k: int = 15) -> DataFram
     return top_k(counts, k, [F.col("terminations").desc(), F.col("reason").asc()]).select("rank", "reason", "terminations")
 
 
-def _months_2025(spark: SparkSession, year: int = 2025) -> DataFrame:
-    return spark.range(1, 13).select(F.make_date(F.lit(year), F.col("id").cast("int"), F.lit(1)).alias("month"))
-
-
 def movement_trend(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Monthly sums of the main movement measures and distinct movers over one year."""
-    m = _movement(Tables(spark, root))
-    m = m.filter(F.year("effective_date") == year).withColumn("month", F.trunc("effective_date", "month"))
-    sums = m.groupBy("month").agg(
-        F.sum("hire_count").alias("hires"),
-        F.sum("termination_count").alias("terminations"),
-        F.sum("promotion_count").alias("promotions"),
-        F.sum("job_change_count").alias("job_changes"),
-        F.countDistinct("employee_id").alias("employees"),
-    )
-    out = _months_2025(spark, year).join(sums, "month", "left")
-    return out.select(
-        "month",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["hires", "terminations", "promotions", "job_changes", "employees"]],
-    )
+    return monthly.monthly_movements(monthly.movements_by_month(_movement(Tables(spark, root))), year)
 
 
 def turnover_promotion_rates(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Monthly turnover and promotion rates as percent of month-end headcount."""
     t = Tables(spark, root)
-    m = _movement(t).filter(F.year("effective_date") == year).withColumn("month", F.trunc("effective_date", "month"))
-    sums = m.groupBy("month").agg(
-        F.sum("termination_count").alias("terminations"),
-        F.sum("promotion_count").alias("promotions"),
-        F.countDistinct("employee_id").alias("movers"),
-    )
-    fact = _headcount(t)
-    month_end = fact.groupBy(F.trunc("snapshot_date", "month").alias("month")).agg(
-        F.sum("headcount").alias("month_headcount"), F.max("snapshot_date").alias("_sd")
-    )
-    month_end = month_end.filter(F.col("_sd") == F.last_day("month"))
-    latest = _latest_active(fact).agg(F.countDistinct("employee_id").alias("n")).first()["n"]
-    out = _months_2025(spark, year).join(sums, "month", "left").join(month_end, "month", "left")
-    out = out.withColumn("latest_headcount", F.lit(latest).cast("bigint"))
-    hc = (
-        F.when(F.coalesce(F.col("month_headcount"), F.lit(0)) > 0, F.col("month_headcount"))
-        .when(F.coalesce(F.col("latest_headcount"), F.lit(0)) > 0, F.col("latest_headcount"))
-        .otherwise(F.coalesce(F.col("movers"), F.lit(0)))
-    ).cast("bigint")
-    out = out.select(
-        "month",
-        F.coalesce("terminations", F.lit(0)).cast("bigint").alias("terminations"),
-        F.coalesce("promotions", F.lit(0)).cast("bigint").alias("promotions"),
-        hc.alias("headcount"),
-    )
-    return out.select(
-        "*",
-        pct(F.col("terminations"), F.col("headcount"), 2, 10).alias("turnover_rate"),
-        pct(F.col("promotions"), F.col("headcount"), 2, 10).alias("promotion_rate"),
-    )
+    return monthly.monthly_rates(monthly.headcount_by_month(_headcount(t)), monthly.movements_by_month(_movement(t)), year)
 
 
 # ------------------------------------------------------------- workers in force

@@ -11,6 +11,7 @@ from roster.operators.temporal import month_end_spine, rescind_moments
 from roster.plans import AS_OF
 from roster.plans.events import restate_headcount
 from roster.plans.facts import month_end_jobs
+from roster.plans.monthly_aggregates import headcount_by_month, restate_months
 from roster.plans.source_layer import JOB_CODE, job_history
 from roster.plans.workforce_reports import latest_profile
 from roster.session import run_dir
@@ -18,23 +19,24 @@ from roster.sources.tables import Tables
 
 
 # ------------------------------------------------------- reports from the stored fact
-def headcount_reports(fact: DataFrame) -> DataFrame:
+def headcount_reports(headcount: DataFrame) -> DataFrame:
     """Active and on-leave workers per month-end: in total, by company, by department and by location.
 
-    The four reports share one scan and one aggregation of the stored fact.
+    ``headcount`` has the monthly aggregates of the fact; the four reports share one scan of them.
     """
     groups = {"company": F.col("company_id"), "department": F.col("supervisory_organization"), "location": F.col("location"), "total": F.lit("All")}
     named = [F.struct(F.lit(name).alias("report"), F.coalesce(by, F.lit("Unknown")).alias("group_id")) for name, by in groups.items()]
-    rows = fact.select("snapshot_date", "status_code", F.inline(F.array(*named)))
-    return rows.groupBy("report", "snapshot_date", "group_id").agg(
-        F.count_if(F.col("status_code") == "A").alias("headcount"), F.count_if(F.col("status_code") == "L").alias("on_leave")
-    )
+    rows = headcount.select("snapshot_date", "status_code", "workers", F.inline(F.array(*named)))
+    of = lambda code, name: F.sum(F.when(F.col("status_code") == code, F.col("workers")).otherwise(0)).cast("bigint").alias(name)
+    return rows.groupBy("report", "snapshot_date", "group_id").agg(of("A", "headcount"), of("L", "on_leave"))
 
 
 def headcount_from_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Store the headcount fact by month-end as the nightly refresh does, then report from it alone."""
-    table = f"{run_dir(spark, 'headcount-mart')}/fct_headcount"
-    restate_headcount(Tables(spark, root), table, AS_OF)
+    """Store the headcount fact and its monthly aggregates as the nightly refresh does, then report from these alone."""
+    mart = run_dir(spark, "headcount-mart")
+    restate_headcount(Tables(spark, root), f"{mart}/fct_headcount", AS_OF)
+    fact, table = spark.read.parquet(f"{mart}/fct_headcount"), f"{mart}/agg_headcount"
+    restate_months(fact, "snapshot_date", headcount_by_month, table, month_end_spine(AS_OF, 24), "snapshot_date")
     return headcount_reports(spark.read.parquet(table))
 
 

@@ -3,8 +3,11 @@
 import json
 import os
 
+from roster.plans import monthly_aggregates as monthly
 from roster.plans.pipeline import dashboard_document, nightly_refresh
 from roster.plans.quality_checks import summarize
+from roster.plans.workforce_reports import headcount_trend, kpi_summary
+from roster.sources.sinks import read_table
 
 
 def test_summary_counts_warn_as_passed(spark):
@@ -32,6 +35,10 @@ def test_refresh_rerun_skips_completed_steps(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     target = str(tmp_path / "warehouse")
     first = {r["step"]: r["status"] for r in nightly_refresh(spark, root, target, batch_id="b1").collect()}
-    assert set(first.values()) == {"OK"} and len(first) == 17
+    assert set(first.values()) == {"OK"} and len(first) == 19
+    # the stored aggregates give the reports that the raw feeds give
+    headcount, movements = spark.read.parquet(f"{target}/agg_headcount"), read_table(spark, f"{target}/agg_movement")
+    assert monthly.summary(headcount, movements).collect() == kpi_summary(spark, root).collect()
+    assert sorted(monthly.trend(headcount).collect()) == sorted(headcount_trend(spark, root).collect())
     second = {r["step"]: r["status"] for r in nightly_refresh(spark, root, target, batch_id="b1").collect()}
     assert set(second.values()) == {"SKIPPED"}

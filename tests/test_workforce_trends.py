@@ -67,9 +67,9 @@ def test_restated_headcount(spark):
 
 def test_reports_add_up_to_the_total(spark):
     day = dt.date(2025, 12, 31)
-    rows = [(day, "A", "C1", "D1", None), (day, "L", "C1", None, "L1"), (day, "A", None, "D1", "L1")]
-    fact = spark.createDataFrame(rows, "snapshot_date date, status_code string, company_id string, supervisory_organization string, location string")
-    found = {(r["report"], r["group_id"]): (r["headcount"], r["on_leave"]) for r in headcount_reports(fact).collect()}
+    rows = [(day, "A", "C1", "D1", None, 1), (day, "L", "C1", None, "L1", 1), (day, "A", None, "D1", "L1", 1)]
+    schema = "snapshot_date date, status_code string, company_id string, supervisory_organization string, location string, workers long"
+    found = {(r["report"], r["group_id"]): (r["headcount"], r["on_leave"]) for r in headcount_reports(spark.createDataFrame(rows, schema)).collect()}
     assert found == {
         ("total", "All"): (2, 1),
         ("company", "C1"): (1, 1),
