@@ -2,10 +2,10 @@
 
 import datetime as dt
 
+from roster.operators.dimension_store import read_history
 from roster.operators.scd import history_of_drops, merge_drops
 from roster.plans.nightly_dimensions import COUNTS, refresh_night, refresh_nights
 from roster.session import run_dir
-from roster.sources.sinks import read_table
 
 
 def test_nights_equal_one_merge_of_all_drops(spark):
@@ -16,9 +16,9 @@ def test_nights_equal_one_merge_of_all_drops(spark):
     refresh_night(drops, first, store)
     log = refresh_nights(drops, store).orderBy("night").collect()
     assert [tuple(row[c] for c in COUNTS) for row in log] == [(2, 0, 0, 0, 2, 2), (1, 1, 0, 1, 2, 4), (1, 0, 1, 1, 2, 5)]
-    stored = sorted(map(str, read_table(spark, f"{store}/site").collect()))
+    stored = sorted(map(str, read_history(spark, f"{store}/site").collect()))
     assert stored == sorted(map(str, merge_drops(drops["site"], "dt", ["site"], ["name"], run_dir(spark, "drops-test")).collect()))
-    assert refresh_nights(drops, store).count() == 3 and stored == sorted(map(str, read_table(spark, f"{store}/site").collect()))
+    assert refresh_nights(drops, store).count() == 3 and stored == sorted(map(str, read_history(spark, f"{store}/site").collect()))
 
 
 def test_history_in_one_pass_equals_merges_in_turn(spark):

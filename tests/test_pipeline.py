@@ -35,7 +35,7 @@ def test_refresh_rerun_skips_completed_steps(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     target = str(tmp_path / "warehouse")
     first = {r["step"]: r["status"] for r in nightly_refresh(spark, root, target, batch_id="b1").collect()}
-    assert set(first.values()) == {"OK"} and len(first) == 19
+    assert set(first.values()) == {"OK"} and len(first) == 22
     # the stored aggregates give the reports that the raw feeds give
     headcount, movements = spark.read.parquet(f"{target}/agg_headcount"), read_table(spark, f"{target}/agg_movement")
     assert monthly.summary(headcount, movements).collect() == kpi_summary(spark, root).collect()
