@@ -9,10 +9,12 @@ from roster.functions.codes import code_key
 from roster.functions.dates import age_band, completed_years, generation
 from roster.functions.numeric import pct, round_half_up
 from roster.operators.reporting import band, key_set_diff, share_of_group, top_k
+from roster.operators.selection import exact_medians
 from roster.plans import AS_OF
 from roster.plans import monthly_aggregates as monthly
 from roster.plans.facts import headcount_frame, movement_frame
 from roster.plans.source_layer import current_job_rows, job_history, pay_winners
+from roster.session import run_dir
 from roster.sources.tables import Tables
 
 REPORT_DROP = AS_OF
@@ -239,24 +241,23 @@ def pay_grade_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_pay_of_active(t: Tables) -> DataFrame:
-    return _current_with_pay(t).filter(F.col("base_pay_proposed_amount").isNotNull())
+    """Grade and latest pay of every active worker with pay, stored, as the medians take several passes."""
+    rows = _current_with_pay(t).filter(F.col("base_pay_proposed_amount").isNotNull())
+    path = f"{run_dir(t.spark, 'latest-pay')}/rows"
+    rows.select(F.col("compensation_grade_proposed").alias("grade"), "base_pay_proposed_amount").write.parquet(path)
+    return t.spark.read.parquet(path)
 
 
 def pay_stats_by_grade(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, exact median, minimum and maximum of latest pay per grade (active workers).
-
-    The median's input is one row per current worker, so its size follows the
-    workforce, not the length of the history.
-    """
+    """Count, mean, exact median, minimum and maximum of latest pay per grade (active workers)."""
     rows = _latest_pay_of_active(Tables(spark, root))
     amt = F.col("base_pay_proposed_amount")
-    return rows.groupBy(F.col("compensation_grade_proposed").alias("grade")).agg(
-        F.count(F.lit(1)).alias("count"),
-        round_half_up(F.avg(amt), 2).alias("mean_pay"),
-        round_half_up(F.median(amt), 2).alias("median_pay"),
-        F.min(amt).alias("min_pay"),
-        F.max(amt).alias("max_pay"),
+    stats = rows.groupBy("grade").agg(
+        F.count(F.lit(1)).alias("count"), round_half_up(F.avg(amt), 2).alias("mean_pay"), F.min(amt).alias("min_pay"), F.max(amt).alias("max_pay")
     )
+    medians = exact_medians(rows, "grade", "base_pay_proposed_amount").withColumnRenamed("grade", "of")
+    out = stats.join(medians, F.col("grade").eqNullSafe(F.col("of")))
+    return out.select("grade", "count", "mean_pay", round_half_up(F.col("median"), 2).alias("median_pay"), "min_pay", "max_pay")
 
 
 def pay_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
@@ -266,8 +267,7 @@ def pay_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
     back as literals; the binning itself is one distributed aggregate.
     """
     vals = _latest_pay_of_active(Tables(spark, root)).select(F.col("base_pay_proposed_amount").cast("double").alias("v"))
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.median("v").alias("med")).first()
-    lo, hi, med = stats["lo"], stats["hi"], stats["med"]
+    lo, hi = vals.agg(F.min("v"), F.max("v")).first()
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
         return spine.select(
@@ -277,6 +277,7 @@ def pay_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
             F.lit(0).cast("bigint").alias("count"),
             F.lit(None).cast("double").alias("median_pay"),
         )
+    med = exact_medians(vals.withColumn("all", F.lit(True)), "all", "v").first()["median"]
     width = (hi - lo) / bins
     if width > 0:
         b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")

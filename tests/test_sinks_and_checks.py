@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from roster.operators.quality import completeness, duplicate_keys, foreign_key, rule, scd2_checks
+from roster.operators.quality import completeness, duplicate_keys, foreign_key, overlapping_pairs, rule, scd2_checks
 from roster.sources.sinks import append_new, overwrite_table, read_table, restate_window
 
 
@@ -73,3 +73,14 @@ def test_checks_fail_on_planted_defects(spark):
     presence = spark.createDataFrame([("c", d("2025-01-31"))], "k string, dt date")
     got = {r["check"]: r["violations"] for r in scd2_checks(dim, "dim", ["k"], presence).collect()}
     assert got == {"current_open": 1, "one_current": 0, "no_overlap": 1, "no_gap": 1}
+
+
+def test_overlaps_are_counted_in_pairs(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    # three versions share the 5th; one starts on another's last day; neighbours that only touch don't overlap
+    spans = {"three": [(1, 9), (2, 5), (5, 7)], "last day": [(1, 5), (5, 9)], "touching": [(1, 4), (5, 9)], "same": [(1, 2)] * 4, "inside": [(1, 20), (2, 3), (4, 5), (6, 7)]}
+    rows = [(key, day(a), day(b)) for key, versions in spans.items() for a, b in versions]
+    dim = spark.createDataFrame(rows, "k string, valid_from date, valid_to date")
+    pairs = lambda key: overlapping_pairs(dim.filter(F.col("k") == key), ["k"]).first()["v"]
+    assert {key: pairs(key) for key in spans} == {"three": 3, "last day": 1, "touching": 0, "same": 6, "inside": 3}
+    assert overlapping_pairs(dim, ["k"]).first()["v"] == 13 and overlapping_pairs(dim.limit(0), ["k"]).first()["v"] == 0
