@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BINS = 1024
+BINS = 1 << 16
 
 
 def exact_medians(values: DataFrame, group: str, value: str) -> DataFrame:

@@ -186,8 +186,6 @@ def movement_frame(
         "location",
         "supervisory_organization",
         "work_model_type",
-        "position_id",
-        "effective_date_from",
     ]
     dim = dim.select("*", *[F.lag(c).over(w).alias("p_" + c) for c in carried])
     c, p = F.col, (lambda n: F.col("p_" + n))
