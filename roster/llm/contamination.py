@@ -219,7 +219,12 @@ def contaminated(docs: DataFrame, items: DataFrame, most: float = 0.2) -> DataFr
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, most: float = 0.2) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; documents without an id are judged by their text alone."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    held = contaminated(docs.select(key.alias("doc_id"), "text"), items, most).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(held, key == F.col("_held"), "left_anti")
+    """``docs`` without those that hold a benchmark item.
+
+    Each text is judged by itself, whatever its id: rows that share an id or have
+    none stay or go by their own text.  Repeated rows stay or go together, null and
+    empty texts stay.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    held = contaminated(texts, items, most).select(F.col("doc_id").alias("held")).distinct()
+    return docs.join(held, F.xxhash64(docs["text"]) == held["held"], "left_anti")

@@ -39,12 +39,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     measured = quality.quality_measures(documents(spark, root).select("doc_id", "text", "lang"))
     measured = measured.select("row.doc_id", "measures.*", failed.alias("base_failed"), (~failed & quality.verdict(m)).alias("kept"))
-    return measured.drop("n_judged_words")
+    return measured.drop("n_judged_words", "n_units", "n_spaced_words")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Every document's size, its source's size and target, and the words that the mix takes from it."""
-    sizes = mixing.mix_sizes(documents(spark, root))
+    sizes = mixing.mix_sizes(documents(spark, root), mixing.length_favour(F.col("text")))
     return sizes.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
@@ -60,7 +60,7 @@ def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
-    """The passages of documents that match a licence template."""
+    """The passages of documents that match a licence template, wherever they stand in the text."""
     return licences.find_licences(documents(spark, root))
 
 

@@ -100,24 +100,33 @@ def copies() -> Column:
     return F.col("certain") + F.when(rank() < F.col("cut"), F.lit(1)).otherwise(F.lit(0))
 
 
-def mix_sizes(docs: DataFrame, seed: int = 17, **targets: object) -> DataFrame:
+def length_favour(text: Column) -> Column:
+    """Odds that grow slowly with the length: 1 for empty texts, 4 for 10,000 characters."""
+    return F.log10(F.coalesce(F.length(text), F.lit(0)) + F.lit(10.0))
+
+
+def mix_sizes(docs: DataFrame, favour: Column | None = None, seed: int = 17, **targets: object) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` (its source's) and ``copies``.
 
     A null text has size 0; a null source is a source of its own, the last.
-    Repeated rows are drawn alike.  An empty table gives no rows.
+    Repeated rows are drawn alike.  An empty table gives no rows.  ``favour``, a
+    positive number by document, multiplies its odds of one more copy; without it
+    all documents of a source have the same odds.
     """
+    favour = F.lit(1.0) if favour is None else favour
     sizes = docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), draw(seed, F.col("doc_id"), F.col("text")).alias("drawn"), F.lit(1.0).alias("favour")
+        "doc_id", "source", word_count(F.col("text")).alias("size"), draw(seed, F.col("doc_id"), F.col("text")).alias("drawn"), favour.alias("favour")
     )
     sizes = stored(sizes, "mix-sizes")
     plan = sampling_plan(sizes, **targets).withColumnRenamed("source", "of")
     return sizes.join(plan, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "size", "source_size", "target", copies().alias("copies"))
 
 
-def mix(docs: DataFrame, seed: int = 17, **targets: object) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it, in its own columns."""
+def mix(docs: DataFrame, favour: Column | None = None, seed: int = 17, **targets: object) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it (see ``mix_sizes``), in its own columns."""
+    favour = F.lit(1.0) if favour is None else favour
     row = docs.select(
-        F.struct(docs["*"]).alias("row"), "source", draw(seed, F.col("doc_id"), F.col("text")).alias("drawn"), F.lit(1.0).alias("favour")
+        F.struct(docs["*"]).alias("row"), "source", draw(seed, F.col("doc_id"), F.col("text")).alias("drawn"), favour.alias("favour")
     )
     sizes = row.select("source", "drawn", "favour", word_count(F.col("row.text")).alias("size"))
     plan = sampling_plan(stored(sizes, "mix-sizes"), **targets).withColumnRenamed("source", "of")

@@ -20,6 +20,10 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~„“”‚‘’«»‹›…
 LANGUAGES = ["de", "en", "es", "fr"]
 LEAST_WORDS = 25
 
+#: Scripts written without spaces between words; a word has about two of their letters.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]++"
+LETTERS_A_WORD = 2
+
 # Frequent function words of English, German, French and Spanish, in lower case.
 STOP_WORDS = [
     "a", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the", "this",
@@ -47,9 +51,9 @@ class Rule(NamedTuple):
 
 
 RULES = [
-    Rule("words", "n_words", None, 10, float("inf")),
-    Rule("word_length", "word_chars", "n_words", 2, 14),
-    Rule("symbols", "n_symbols", "n_words", 0, 0.1),
+    Rule("words", "n_units", None, 10, float("inf")),
+    Rule("word_length", "word_chars", "n_spaced_words", 2, 14),
+    Rule("symbols", "n_symbols", "n_units", 0, 0.1),
     Rule("stop_words", "n_stop_words", "n_judged_words", 0.06, 1),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0, 0.3, alone=False),
     Rule("repeated_words", "n_repeat_words", "n_words", 0, 0.2),
@@ -57,9 +61,9 @@ RULES = [
 
 #: Closer limits; a document beyond one of them is suspect, which by itself rejects nothing.
 SIGNS = [
-    Rule("symbols", "n_symbols", "n_words", 0, 0.05),
+    Rule("symbols", "n_symbols", "n_units", 0, 0.05),
     Rule("stop_words", "n_stop_words", "n_judged_words", 0.1, 1),
-    Rule("word_length", "word_chars", "n_words", 3, 10),
+    Rule("word_length", "word_chars", "n_spaced_words", 3, 10),
 ]
 
 
@@ -109,14 +113,23 @@ def _listed(docs: DataFrame, text: Column) -> Column:
     return F.coalesce(language.isin(LANGUAGES), F.lit(False)) & (F.octet_length(text) < 1.5 * F.length(text))
 
 
-def quality_measures(docs: DataFrame, text_col: str = "text", window: int = 5) -> DataFrame:
+def _unspaced(text: Column) -> Column:
+    """Letters of scripts without spaces, if they are most of the text; such letters take three bytes each."""
+    letters = F.length(text) - F.length(F.regexp_replace(text, UNSPACED, ""))
+    most = F.transform(F.array(letters), lambda n: F.when(2 * n > F.length(text), n).otherwise(0))
+    return F.when(F.octet_length(text) > 1.5 * F.length(text), F.get(most, F.lit(0))).otherwise(0)
+
+
+def quality_measures(docs: DataFrame, text_col: str = "text", window: int = 5, least_words: int = LEAST_WORDS) -> DataFrame:
     """Per document ``row``, a struct of all its columns, and ``measures``, one of counts over the whole text.
 
     n_words, word_chars, n_symbols, n_stop_words, n_lines (with a word),
-    n_dup_lines, n_repeat_words, n_judged_words.  A null or empty text has zero of
-    everything.  Stop words count in any case and with punctuation around them;
-    n_judged_words is n_words where their share tells something, in long enough
-    texts whose ``lang`` is listed, and otherwise zero.
+    n_dup_lines, n_repeat_words, n_judged_words, n_units, n_spaced_words.  A null or
+    empty text has zero of everything.  Stop words count in any case and with
+    punctuation around them; n_judged_words is n_words where their share tells
+    something, in texts of ``least_words`` whose ``lang`` is listed, and otherwise zero.
+    In texts written without spaces n_units estimates the words from the letters and
+    n_spaced_words is zero; in others both are n_words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # explode over one-element arrays keeps each step from being computed again for every use
@@ -129,6 +142,7 @@ def quality_measures(docs: DataFrame, text_col: str = "text", window: int = 5) -
                     F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "").alias("lines"),
                     F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
                     _listed(docs, text).alias("listed"),
+                    _unspaced(text).alias("unspaced"),
                 )
             )
         ).alias("parts"),
@@ -143,7 +157,9 @@ def quality_measures(docs: DataFrame, text_col: str = "text", window: int = 5) -
         long(F.size(lines)).alias("n_lines"),
         long(F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
         _repeat_words(words, window).alias("n_repeat_words"),
-        long(F.when(F.col("parts.listed") & (F.size(words) >= LEAST_WORDS), F.size(words)).otherwise(0)).alias("n_judged_words"),
+        long(F.when(F.col("parts.listed") & (F.size(words) >= least_words), F.size(words)).otherwise(0)).alias("n_judged_words"),
+        long(F.size(words) + F.floor(F.col("parts.unspaced") / LETTERS_A_WORD)).alias("n_units"),
+        long(F.when(F.col("parts.unspaced") > 0, 0).otherwise(F.size(words))).alias("n_spaced_words"),
     )
     return split.select("row", F.explode(F.array(measures)).alias("measures"))
 
@@ -166,5 +182,5 @@ def verdict(measures: Column, rules: Sequence[Rule] = tuple(RULES), signs: Seque
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = tuple(RULES)) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
+    """The documents that pass every rule, with their own columns; equal rows stay or go together."""
     return quality_measures(docs).where(verdict(F.col("measures"), rules)).select("row.*")

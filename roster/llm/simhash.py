@@ -180,11 +180,15 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that of the smallest ``doc_id``.
 
-    Rows that repeat a kept id are dropped too.  Documents without an id count as
-    later than all others and are told apart by their text.
+    A document is known by its id and its text, so different texts that share an id
+    are judged apart; of equal ids the smaller text hash goes first.  Documents
+    without an id come after all others.  Of rows with equal id and text one stays,
+    and a null text counts as empty.
     """
-    unnamed = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
-    groups = near_duplicate_groups(named, "_id", "text", shingle, radius)
-    kept = groups.where("_id = component_id").select("_id").distinct()
-    return named.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
+    text = F.coalesce("text", F.lit(""))
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    key = F.struct(number.alias("number"), F.xxhash64(text).alias("part"))
+    rows = docs.select(F.struct(docs["*"]).alias("row"), key.alias("key"))
+    groups = near_duplicate_groups(rows.select("key", "row.text"), "key", "text", shingle, radius)
+    kept = groups.where("key = component_id").select("key").distinct()
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

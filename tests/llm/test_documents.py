@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from roster.llm import contamination, licences, mixing, personal_data, quality, repeats, sharding, simhash, token_counts
 
@@ -153,6 +154,15 @@ def test_mix_meets_its_targets(docs, rows, none):
     assert sorted(map(str, found)) == sorted(map(str, mixing.mix_sizes(docs).collect()))
 
 
+def test_favoured_documents_are_taken_more_often(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "'one two three' as text", "cast(id % 2 as string) as source", "1.0 + 3 * (id div 2 % 2) as worth")
+    taken = mixing.mix(docs, F.col("worth"), weights=[1.0, 1.0], share=0.5).groupBy("source", "worth").count().collect()
+    count = {(x["source"], float(x["worth"])): x["count"] for x in taken}
+    for source in "01":
+        assert abs(count[source, 1.0] + count[source, 4.0] - 1000) <= 1
+        assert count[source, 4.0] > 1.6 * count[source, 1.0]
+
+
 def test_contamination_finds_edited_items(spark, none):
     r = random.Random(6)
     items = [(k, prose(r, 30)) for k in range(40)]
@@ -211,12 +221,64 @@ def test_repeats_to_the_byte(docs, rows, none):
 
 
 def test_licences(spark, none):
-    texts = [(1, "Words.\nreleased under the  MIT licence\n"), (2, "Released under the MIT License!"), (3, None), (4, licences.LICENCES["ISC text"])]
-    found = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {(x["doc_id"], x["licence"]) for x in found} == {(2, "MIT"), (4, "ISC text")}
+    mit = licences.LICENCES["MIT text"]
+    paragraphs = mit.replace("subject to the following conditions:", "subject to the following conditions:\n\n# ")
+    source = "import os\n" * 40 + "# " + paragraphs + "\n\n" + "\n".join(f"x{i} = f(y{i})" for i in range(400))
+    r = random.Random(9)
+    texts = [
+        (1, "Words.\nreleased under the  MIT licence\n"),
+        (2, "Released under the MIT License!"),
+        (3, None),
+        (4, licences.LICENCES["ISC text"]),
+        (5, source),
+        (6, prose(r, 50) + " and this is released under the MIT license, as " + prose(r, 50)),
+        (7, licences.LICENCES["GPL-2.0"] + "\n" + licences.LICENCES["BSD-3-Clause text"] + prose(r, 30)),
+        (8, ""),
+        (9, "one"),
+    ]
+    rows = spark.createDataFrame([(i, t, "own") for i, t in texts], "doc_id long, text string, words string")
+    found = licences.find_licences(rows).collect()
+    expected = {(2, "MIT"), (4, "ISC text"), (5, "MIT text"), (6, "MIT"), (7, "GPL-2.0"), (7, "BSD-3-Clause text")}
+    assert sorted((x["doc_id"], x["licence"]) for x in found) == sorted(expected)
     assert licences.find_licences(none).count() == 0
 
 
+def test_licences_against_all_windows(spark):
+    """Every window that scores enough lies at a match that is at least as good."""
+    r = random.Random(3)
+    templates = {"short": "a b c d e f", "long": "g h a b i j k l m n o p q r s t", "other": "a b c d e x"}
+    letters = "a b c d e f g h i j k l m n o p q r s t x".split()
+
+    def edited(text):
+        return [w if r.random() > 0.06 else r.choice(letters) for w in text.split()]
+
+    texts = []
+    for i in range(60):
+        words = []
+        for _ in range(4):
+            words += r.choices(letters, k=r.randint(0, 12)) + edited(r.choice(list(templates.values())))
+        texts.append((i, " ".join(words)))
+    found = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string"), templates).collect()
+    pairs = lambda words: set(zip(words, words[1:], strict=False))
+    seen = 0
+    for i, text in texts:
+        words = text.split()
+        matches = [(x["start"], x["start"] + len(x["passage"].split()), x["score"]) for x in found if x["doc_id"] == i]
+        for start, name in ((s, n) for s in range(len(words)) for n in templates):
+            template = templates[name].split()
+            own, wanted = pairs(words[start : start + len(template)]), pairs(template)
+            score = 2 * len(own & wanted) / (len(own) + len(wanted))
+            # a window that starts with a foreign pair is no better than the one after it
+            if score >= 0.8 and tuple(words[start : start + 2]) in wanted:
+                seen += 1
+                assert any(a < start + len(template) and start < b for a, b, _ in matches)
+        for x in (x for x in found if x["doc_id"] == i):
+            own, wanted = pairs(x["passage"].split()), pairs(templates[x["licence"]].split())
+            assert x["score"] == pytest.approx(2 * len(own & wanted) / (len(own) + len(wanted)))
+            assert x["passage"].split() == words[x["start"] :][: len(x["passage"].split())]
+    assert seen > 100
+
+
 def test_personal_data_by_format_and_context(spark, none):
     # all addresses and numbers are made up for this test
     texts = [(k, f"Please write to person{k}@example.org today") for k in range(8)]
