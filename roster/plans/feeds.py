@@ -231,10 +231,13 @@ def conform_feed_layout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_position_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Write staged position rows as a headed pipe-delimited feed; return the written lines."""
-    staged = stage_position_feed(spark, root).select(*POSITION_FIELDS)
+    """Write staged position rows as headed pipe-delimited feed files; return the written lines.
+
+    The files follow each other in order of position, and staging them gives the same rows.
+    """
+    staged = stage_position_feed(spark, root).orderBy("position_id", "source_file_name", "line_number")
     out = f"{run_dir(spark, 'position-export')}/INT6032_Position"
-    write_feed(staged.coalesce(1).sortWithinPartitions("position_id"), out, "|")
+    write_feed(staged.select(*POSITION_FIELDS), out, "|", rows_per_file=1_000_000)
     text = spark.read.text(out)
     return text.select(F.input_file_name().alias("file"), F.col("value").alias("line"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster.functions.numeric import pct, round_half_up
+from roster.operators.pages import read_page, store_ordered
 from roster.operators.reporting import band, share_of_group, top_k
 from roster.operators.temporal import effective_intervals
 from roster.plans import AS_OF
@@ -395,31 +396,19 @@ def tenure_by_department(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def page_rows(df: DataFrame, order: list[str], limit: int, offset: int) -> DataFrame:
-    """One ordered slice of a large result with its 1-based row numbers.
-
-    Planned as a distributed top-(offset + limit) followed by an offset; the
-    row numbers are assigned over the page only.
-    """
-    page = df.orderBy(*order).offset(offset).limit(limit)
-    w = Window.orderBy(*order)
-    return page.withColumn("row_number", (F.row_number().over(w) + F.lit(offset)).cast("bigint"))
-
-
 def export_pages(spark: SparkSession, root: str, limit: int = 1000, offset: int = 5000) -> DataFrame:
-    """One ordered page of the employee table for export in batches."""
+    """One ordered page of the employee table for export in batches, written as a file of its own."""
     e = distinct_employees(Tables(spark, root).employees)
-    page = page_rows(e, ["employee_id"], limit, offset).select("row_number", "employee_id", "first_name", "last_name", "department")
-    out = f"{run_dir(spark, 'export')}/employees_offset_{offset}"
-    page.coalesce(1).write.mode("errorifexists").option("header", True).option("maxRecordsPerFile", limit).csv(out)
+    run = run_dir(spark, "export")
+    store_ordered(e, ["employee_id"], f"{run}/employees_ordered")
+    page = read_page(spark, f"{run}/employees_ordered", limit, offset).select(
+        "row_number", "employee_id", "first_name", "last_name", "department"
+    )
+    out = f"{run}/employees_offset_{offset}"
+    page.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
     return page
 
 
-def write_pages(df: DataFrame, order: list[str], path: str, limit: int) -> None:
-    """Write the whole ordered table as export files of at most ``limit`` rows each."""
-    df.orderBy(*order).write.mode("errorifexists").option("maxRecordsPerFile", limit).option("header", True).csv(path)
-
-
 def org_chart(spark: SparkSession, root: str) -> DataFrame:
     """Each active employee with the manager's name and status, and direct report count."""
     t = Tables(spark, root)

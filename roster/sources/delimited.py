@@ -1,7 +1,7 @@
 """Delimited feed text: header sanitising and quote-aware field splitting.
 
 Feeds arrive as text lines (one row per line, line 1 the header).  Lines are
-split on the delimiter outside double quotes with a regular expression, then
+split on the delimiter outside double quotes in one pass from the left, then
 bound to the file's own sanitised header names through a map, so a file
 whose columns are reordered, renamed or extra still binds by name.
 """
@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def delimiter_outside_quotes(delimiter: str = "|") -> str:
-    """Regex matching the delimiter only where an even number of quotes follows."""
+def field_pattern(delimiter: str = "|") -> str:
+    """Regex of one field with the one-character delimiter before it.
+
+    Read from the left, a quote opens a quoted part and the next one closes it;
+    a part that is never closed reaches to the end of the line.  No character
+    is looked at twice, however many quotes a line has.
+    """
     d = re.escape(delimiter)
-    return d + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    return rf'{d}((?:[^{d}"]++|"[^"]*+"?+)*+)'
 
 
 def clean_field(x: Column) -> Column:
@@ -30,7 +35,8 @@ def clean_field(x: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: str = "|") -> Column:
-    return F.transform(F.split(line, delimiter_outside_quotes(delimiter), -1), clean_field)
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field_pattern(delimiter)), F.lit(1))
+    return F.transform(fields, clean_field)
 
 
 def sanitize_name(raw: Column) -> Column:

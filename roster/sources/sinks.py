@@ -106,8 +106,12 @@ def append_new(incoming: DataFrame, table: str, keys: Sequence[str]) -> int:
     return n
 
 
-def write_feed(df: DataFrame, path: str, delimiter: str = "|") -> None:
-    """Headed delimited export with NULL written as an empty field."""
+def write_feed(df: DataFrame, path: str, delimiter: str = "|", rows_per_file: int = 0) -> None:
+    """Headed delimited export with NULL written as an empty field.
+
+    Rows sorted with ``orderBy`` stay in order over the files by name, each of
+    at most ``rows_per_file`` rows (0: no limit) and with its own header.
+    """
     df.write.mode("errorifexists").option("header", True).option("sep", delimiter).option("nullValue", "").option(
         "emptyValue", ""
-    ).option("escape", '"').csv(path)
+    ).option("escape", '"').option("maxRecordsPerFile", rows_per_file).csv(path)
