@@ -56,38 +56,51 @@ def annotate_corrections(
     keys: Sequence[str],
     entry_col: str,
     seq_col: str | None,
+    history_keys: Sequence[str],
+    date_col: str = "transaction_effective_date",
     id_col: str = "transaction_wid",
-    live: Column | None = None,
 ) -> DataFrame:
-    """Mark the row that wins each group of corrections.
+    """Mark the row that wins each group of corrections, and end it before the next winner.
 
     Within each ``keys`` group (entity and business date), among live rows:
     ``idp_max_entry_ts`` is the latest entry time, ``idp_min_seq_num`` the
     lowest sequence number at that time, and ``is_winner`` marks the live row
     with both and the lowest id.  Rescinded rows never win and never move the
     maxima, so rescinding a correction brings back the row it replaced.
+    ``idp_calc_end_date``, on winners only, is the day before the next winner's
+    date of the same ``history_keys``, else ``9999-12-31``.
+
+    The winners come from one partial aggregate, so no task sorts a whole
+    group.  They are joined back to the transactions, where adaptive execution
+    splits the rows of an entity that holds a large share of them.
     """
-    live = F.col("idp_obsolete_date").isNull() if live is None else live
-    w = Window.partitionBy(*keys)
-    out = txns.withColumn("_live", live).withColumn(
-        "idp_max_entry_ts", F.max(F.when(F.col("_live"), F.col(entry_col))).over(w)
+    age = F.to_timestamp_ntz(F.lit("9999-12-31 00:00:00")) - F.col(entry_col)
+    seq = F.lit(0) if seq_col is None else F.col(seq_col)
+    nulls_last = [part for c in (age, seq, F.col(id_col)) for part in (c.isNull(), c)]
+    best = F.min(F.struct(F.struct(*nulls_last).alias("order"), F.col(entry_col).alias("entry"), seq.alias("seq"), F.col(id_col).alias("id")))
+    live = txns.filter(F.col("idp_obsolete_date").isNull())
+    groups = live.groupBy(*keys).agg(best.alias("_best")).select(
+        *keys,
+        F.col("_best.entry").alias("idp_max_entry_ts"),
+        F.when(F.col("_best.entry").isNotNull(), F.col("_best.seq")).alias("idp_min_seq_num"),
+        F.col("_best.id").alias("_winner"),
     )
-    at_max = F.col("_live") & (F.col(entry_col) == F.col("idp_max_entry_ts"))
+    won = F.col("idp_max_entry_ts").isNotNull() & F.col("idp_min_seq_num").isNotNull() & F.col("_winner").isNotNull()
+    ended = effective_intervals(groups.withColumn("_won", won), [*history_keys, "_won"], date_col, "_end")
+    ended = ended.select(*[F.col(k).alias(f"_group_{k}") for k in keys], "idp_max_entry_ts", "idp_min_seq_num", "_winner", "_end")
+    same_group = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    rows = txns.join(ended, same_group, "left")
+    wins = F.col("idp_obsolete_date").isNull() & (F.col(entry_col) == F.col("idp_max_entry_ts")) & (F.col(id_col) == F.col("_winner"))
     if seq_col is not None:
-        out = out.withColumn("idp_min_seq_num", F.min(F.when(at_max, F.col(seq_col))).over(w))
-        at_max = at_max & (F.col(seq_col) == F.col("idp_min_seq_num"))
-    out = out.withColumn("_min_id", F.min(F.when(at_max, F.col(id_col))).over(w))
-    out = out.withColumn("is_winner", F.coalesce(at_max & (F.col(id_col) == F.col("_min_id")), F.lit(False)))
-    return out.drop("_live", "_min_id")
+        wins = wins & (F.col(seq_col) == F.col("idp_min_seq_num"))
+    rows = rows.withColumn("is_winner", F.coalesce(wins, F.lit(False)))
+    rows = rows.withColumn("idp_calc_end_date", F.when(F.col("is_winner"), F.col("_end")))
+    return rows.drop("_winner", "_end", *[f"_group_{k}" for k in keys], *(["idp_min_seq_num"] if seq_col is None else []))
 
 
-def drop_copies(df: DataFrame, group_keys: Sequence[str], id_cols: Sequence[str]) -> DataFrame:
-    """Keep one row per id where re-sent copies repeat a row exactly.
-
-    The window is partitioned by the group keys plus the ids, so it reuses the
-    partitioning of a preceding window on the group keys without a shuffle.
-    """
-    w = Window.partitionBy(*group_keys, *id_cols).orderBy(*_cols(id_cols))
+def drop_copies(df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Keep one row per id where re-sent copies repeat a row exactly."""
+    w = Window.partitionBy(*id_cols).orderBy(*_cols(id_cols))
     return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 

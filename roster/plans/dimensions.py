@@ -10,6 +10,7 @@ from roster.plans import AS_OF
 from roster.plans.facts import TRACKED_DIMENSION_COLUMNS, worker_job_frame
 from roster.plans.feeds import stage_lines
 from roster.session import run_dir
+from roster.sources.sinks import append_new
 from roster.sources.tables import Tables
 
 SCD_OUT = ["surrogate_key", "valid_from", "valid_to", "is_current", "hash_diff"]
@@ -248,19 +249,24 @@ def feed_dates(t: Tables) -> DataFrame:
     return out.filter(F.col("d").isNotNull()).distinct()
 
 
-def calendar_from_data(spark: SparkSession, root: str, start: str = "2016-01-01", end: str = AS_OF) -> DataFrame:
-    """Calendar rows for feed dates missing from the existing calendar."""
-    t = Tables(spark, root)
-    existing = calendar_days(spark, start, end).select(F.date_format("full_date", "yyyyMMdd").cast("int").alias("date_key"))
-    dates = feed_dates(t).select(F.col("d").alias("full_date"))
-    rows = dates.select(
+def _calendar_keys(days: DataFrame) -> DataFrame:
+    return days.select(
         F.date_format("full_date", "yyyyMMdd").cast("int").alias("date_key"),
         "full_date",
         F.year("full_date").alias("year"),
         F.month("full_date").alias("month_number"),
         fiscal_year(F.col("full_date")).alias("fiscal_year"),
     )
-    return rows.join(existing, "date_key", "left_anti")
+
+
+def calendar_from_data(spark: SparkSession, root: str, start: str = "2016-01-01", end: str = AS_OF) -> DataFrame:
+    """Append the feed dates missing from the calendar of ``start`` to ``end``; return the appended rows."""
+    calendar = f"{run_dir(spark, 'calendar')}/dim_calendar"
+    _calendar_keys(calendar_days(spark, start, end)).write.mode("errorifexists").parquet(calendar)
+    dates = feed_dates(Tables(spark, root)).select(F.col("d").alias("full_date"))
+    append_new(_calendar_keys(dates), calendar, ["date_key"])
+    known = F.col("full_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    return spark.read.parquet(calendar).filter(~known)
 
 
 def _nth_weekday(year: Column, month: int, weekday: int, n: int) -> Column:

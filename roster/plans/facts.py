@@ -10,7 +10,7 @@ from roster.functions.codes import clean_text, status_code
 from roster.functions.hashing import row_hash, surrogate_key
 from roster.operators.temporal import asof_merge, effective_intervals, month_end_spine, snapshot_expand
 from roster.plans import AS_OF
-from roster.plans.source_layer import job_history, org_winners, pay_winners
+from roster.plans.source_layer import job_history, org_winners, pay_winners, stored
 from roster.sources.tables import Tables
 
 # Management levels in rank order, lowest first.
@@ -128,11 +128,10 @@ def worker_job_frame(
 
 
 def build_worker_job_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One enriched worker row per change date with job, pay and organization in force."""
+    """One enriched worker row per change date with job, pay and organization in force, stored as a table."""
     t = Tables(spark, root)
-    return worker_job_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds).select(
-        *DIMENSION_COLUMNS
-    )
+    rows = worker_job_frame(t.worker_job, t.worker_compensation, t.worker_organization, t.rescinds)
+    return stored(rows.select(*DIMENSION_COLUMNS), "dim_worker_job")
 
 
 # ------------------------------------------------------------ movement measures

@@ -24,6 +24,8 @@ from roster.operators.temporal import (
     run_start_of_last,
 )
 from roster.plans import AS_OF
+from roster.session import run_dir
+from roster.sources.sinks import overwrite_table, read_table
 from roster.sources.tables import Tables
 
 JOB_CODE, ORG_CODE, PAY_CODE = "INT095E", "INT096", "INT098"
@@ -41,18 +43,11 @@ def _rescinds(rescinds: DataFrame, cutoff: str | None) -> DataFrame:
     return known_before(rescinds, "rescinded_moment", cutoff)
 
 
-def _attach_end_dates(rows: DataFrame, group_keys: list[str], history_keys: list[str]) -> DataFrame:
-    """Add ``idp_calc_end_date`` to winning rows: the day before the next winner's date.
-
-    End dates are computed on the winners (one per group) and joined back on
-    the group keys, on which the annotated rows are already partitioned, so
-    only the small winners side is shuffled.
-    """
-    ends = effective_intervals(
-        rows.filter("is_winner").select(*group_keys), history_keys, "transaction_effective_date", "_end"
-    )
-    joined = rows.join(ends, list(group_keys), "left")
-    return joined.withColumn("idp_calc_end_date", F.when(F.col("is_winner"), F.col("_end"))).drop("_end")
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the current version of table ``name`` of this run, and read it back."""
+    table = f"{run_dir(df.sparkSession, name.replace('_', '-'))}/{name}"
+    overwrite_table(df, table)
+    return read_table(df.sparkSession, table)
 
 
 # ----------------------------------------------------------------- job feed
@@ -61,10 +56,9 @@ def job_source(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, c
     job = known_before(worker_job, "transaction_entry_date", cutoff)
     job = apply_rescinds(job, _rescinds(rescinds, cutoff), JOB_CODE)
     keys = ["employee_id", "transaction_effective_date"]
-    job = annotate_corrections(job, keys, "transaction_entry_date", "sequence_number")
-    job = drop_copies(job, keys, ["transaction_wid"])
-    job = job.withColumn("idp_employee_status", status_code(as_of=as_of))
-    return _attach_end_dates(job, keys, ["employee_id"])
+    job = drop_copies(job, [*keys, "transaction_wid"])
+    job = annotate_corrections(job, keys, "transaction_entry_date", "sequence_number", ["employee_id"])
+    return job.withColumn("idp_employee_status", status_code(as_of=as_of))
 
 
 def live_rows(txns: DataFrame, rescinds: DataFrame, table_code: str, cutoff: str | None, entry_col: str) -> DataFrame:
@@ -125,9 +119,8 @@ def comp_source(worker_compensation: DataFrame, rescinds: DataFrame, cutoff: str
     pay = known_before(worker_compensation, "transaction_entry_moment", cutoff)
     pay = apply_rescinds(pay, _rescinds(rescinds, cutoff), PAY_CODE)
     keys = ["employee_id", "transaction_effective_date"]
-    pay = annotate_corrections(pay, keys, "transaction_entry_moment", None)
-    pay = drop_copies(pay, keys, ["transaction_wid"])
-    return _attach_end_dates(pay, keys, ["employee_id"])
+    pay = drop_copies(pay, [*keys, "transaction_wid"])
+    return annotate_corrections(pay, keys, "transaction_entry_moment", None, ["employee_id"])
 
 
 def pay_winners(worker_compensation: DataFrame, rescinds: DataFrame, cutoff: str | None = None) -> DataFrame:
@@ -149,9 +142,8 @@ def org_source(worker_organization: DataFrame, rescinds: DataFrame, cutoff: str
     org = org.withColumn("org_type", org_type())
     org = apply_rescinds(org, _rescinds(rescinds, cutoff), ORG_CODE)
     keys = ["employee_id", "transaction_effective_date", "org_type"]
-    org = annotate_corrections(org, keys, "transaction_entry_date", "sequence_number")
-    org = drop_copies(org, keys, ["transaction_wid", "organization_type"])
-    return _attach_end_dates(org, keys, ["employee_id", "org_type"])
+    org = drop_copies(org, [*keys, "transaction_wid", "organization_type"])
+    return annotate_corrections(org, keys, "transaction_entry_date", "sequence_number", ["employee_id", "org_type"])
 
 
 def org_winners(worker_organization: DataFrame, rescinds: DataFrame, cutoff: str | None = None) -> DataFrame:
@@ -203,10 +195,9 @@ def change_spine(job_hist: DataFrame, pay_win: DataFrame, org_win: DataFrame) ->
 
 # ======================================================= named jobs (spark, root)
 def annotate_job_source(spark: SparkSession, root: str) -> DataFrame:
-    """The annotated job source layer that the dimensions read (all rows kept)."""
+    """The annotated job source layer that the dimensions read (all rows kept), stored as a table."""
     t = Tables(spark, root)
-    src = job_source(t.worker_job, t.rescinds)
-    return src.select(
+    return stored(job_source(t.worker_job, t.rescinds), "src_job").select(
         "transaction_wid",
         "employee_id",
         "transaction_effective_date",
@@ -222,9 +213,9 @@ def annotate_job_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annotate_compensation_source(spark: SparkSession, root: str) -> DataFrame:
-    """The annotated pay source layer."""
+    """The annotated pay source layer, stored as a table."""
     t = Tables(spark, root)
-    return comp_source(t.worker_compensation, t.rescinds).select(
+    return stored(comp_source(t.worker_compensation, t.rescinds), "src_compensation").select(
         "transaction_wid",
         "employee_id",
         "transaction_effective_date",
@@ -237,9 +228,9 @@ def annotate_compensation_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annotate_organization_source(spark: SparkSession, root: str) -> DataFrame:
-    """The annotated organization source layer, with normalised types."""
+    """The annotated organization source layer, with normalised types, stored as a table."""
     t = Tables(spark, root)
-    return org_source(t.worker_organization, t.rescinds).select(
+    return stored(org_source(t.worker_organization, t.rescinds), "src_organization").select(
         "transaction_wid",
         "organization_type",
         "org_type",
