@@ -105,11 +105,54 @@ def closure_pairs(walk: DataFrame, max_depth: int = 15, include_self: bool = Tru
     return pairs
 
 
-def defects(walk: DataFrame, hierarchy: str, max_depth: int = 15) -> DataFrame:
-    """Orphans, cycles and chains deeper than ``max_depth`` found by a full walk."""
-    orphan = walk.filter(F.col("parent").isNotNull() & ~F.col("has_parent_row")).select("node", F.lit("orphan").alias("defect"))
-    cycle = walk.filter("cycle").select("node", F.lit("cycle").alias("defect"))
-    deep = walk.filter(~F.col("cycle") & (F.size("path") > max_depth)).select("node", F.lit("too_deep").alias("defect"))
-    return orphan.unionByName(cycle).unionByName(deep).select(
-        F.lit(hierarchy).alias("hierarchy"), F.col("node").alias("node_id"), "defect"
+def chain_lengths(edges: DataFrame, node: str = "node", parent: str = "parent", keep_missing: bool = False) -> DataFrame:
+    """Steps from every node to the end of its chain, and whether it runs into a cycle.
+
+    ``edges`` as in ``walk_ancestors``.  Returns ``node``, ``parent``,
+    ``has_parent_row``, ``steps`` (meaningless in a cycle) and ``cycle``.  A
+    parent without a row counts as a step with ``keep_missing``.
+
+    Each round replaces a node's pointer by that of the node it points to, so
+    the pointers reach twice as far and rows keep their size, however long a
+    chain is.  Once they reach as far as there are nodes left with a pointer,
+    one more round ends every chain that has an end; the rest are cycles.
+    """
+    shared_dir(edges.sparkSession)
+    nodes = edges.select(F.col(node).alias("node"), F.col(parent).alias("parent")).dropDuplicates(["node"])
+    present = nodes.select(F.col("node").alias("_p"))
+    has_row = F.col("_p").isNotNull()
+    state = nodes.join(present, nodes["parent"] == present["_p"], "left").select(
+        "node",
+        "parent",
+        has_row.alias("has_parent_row"),
+        F.col("_p").alias("_pointer"),
+        (has_row | (F.lit(keep_missing) & F.col("parent").isNotNull())).cast("bigint").alias("steps"),
+    ).checkpoint()
+    reach, last = 1, False
+    while not last:
+        left = state.filter(F.col("_pointer").isNotNull()).count()
+        if left == 0:
+            break
+        last = left <= reach
+        ahead = state.select(F.col("node").alias("_n"), F.col("_pointer").alias("_next"), F.col("steps").alias("_more"))
+        state = state.join(ahead, state["_pointer"] == ahead["_n"], "left").select(
+            "node",
+            "parent",
+            "has_parent_row",
+            F.col("_next").alias("_pointer"),
+            (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps"),
+        ).checkpoint()
+        reach *= 2
+    return state.withColumn("cycle", F.col("_pointer").isNotNull()).drop("_pointer")
+
+
+def defects(chains: DataFrame, hierarchy: str, max_depth: int = 15) -> DataFrame:
+    """Orphans, cycles and chains of more than ``max_depth`` steps among ``chain_lengths`` rows."""
+    found = F.array_compact(
+        F.array(
+            F.when(F.col("parent").isNotNull() & ~F.col("has_parent_row"), "orphan"),
+            F.when(F.col("cycle"), "cycle"),
+            F.when(~F.col("cycle") & (F.col("steps") > max_depth), "too_deep"),
+        )
     )
+    return chains.select(F.lit(hierarchy).alias("hierarchy"), F.col("node").alias("node_id"), F.explode(found).alias("defect"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.operators.hierarchy import closure_pairs, defects, walk_ancestors
+from roster.operators.hierarchy import chain_lengths, closure_pairs, defects, walk_ancestors
 from roster.plans import AS_OF
 from roster.plans.facts import headcount_frame
 from roster.plans.monthly_aggregates import latest_active
-from roster.plans.source_layer import current_job_rows
+from roster.plans.source_layer import current_job_rows, stored
 from roster.plans.workforce_reports import latest_profile
 from roster.sources.tables import Tables
 
@@ -51,8 +51,8 @@ def org_closure(walk: DataFrame) -> DataFrame:
 
 
 def build_org_hierarchy(spark: SparkSession, root: str) -> DataFrame:
-    """Department closure: each department with itself and every ancestor, with flags."""
-    return org_closure(department_walk(Tables(spark, root)))
+    """Department closure: each department with itself and every ancestor, with flags, stored as a table."""
+    return stored(org_closure(department_walk(Tables(spark, root))), "org_hierarchy")
 
 
 def org_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +101,7 @@ def build_reporting_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     tops = walk.select(F.col("node").alias("_a"), F.col("parent").isNull().alias("_null_mgr"))
     managers = walk.filter(F.col("parent").isNotNull()).select(F.col("parent").alias("_m")).distinct()
     out = pairs.join(tops, pairs["ancestor"] == tops["_a"], "left").join(managers, pairs["node"] == managers["_m"], "left")
-    return out.select(
+    closure = out.select(
         F.col("node").alias("employee_id"),
         F.col("ancestor").alias("ancestor_id"),
         "distance",
@@ -110,13 +110,15 @@ def build_reporting_hierarchy(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_a").isNull() | F.coalesce("_null_mgr", F.lit(False))).alias("is_top"),
         F.col("_m").isNull().alias("is_bottom"),
     )
+    return stored(closure, "reporting_hierarchy")
 
 
 def hierarchy_defects(spark: SparkSession, root: str) -> DataFrame:
     """Orphans, cycles and over-deep chains in the department and manager hierarchies."""
     t = Tables(spark, root)
-    full_dept, full_mgr = department_walk(t, None), manager_walk(t, None)
-    return defects(full_dept, "department", LEVELS).unionByName(defects(full_mgr, "manager", LEVELS))
+    departments = chain_lengths(_dept_edges(t))
+    managers = chain_lengths(_manager_edges(t), keep_missing=True)
+    return defects(departments, "department", LEVELS).unionByName(defects(managers, "manager", LEVELS))
 
 
 def headcount_by_org_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roster.functions.hashing import row_hash
-from roster.operators.hierarchy import closure_pairs, defects, walk_ancestors
+from roster.operators.hierarchy import chain_lengths, closure_pairs, defects, walk_ancestors
 from roster.operators.scd import scd2_merge
 from roster.plans.dimensions import dim_calendar, holiday_flags
 
@@ -69,7 +69,7 @@ def test_walk_handles_depth_orphans_and_cycles(spark):
     assert walk["c1"]["path"] == ["c2"] and walk["c1"]["cycle"]
     assert walk["t"]["path"] == ["c1", "c2"] and walk["t"]["cycle"]
     assert walk["s"]["path"] == [] and walk["s"]["cycle"]
-    found = {(r["node_id"], r["defect"]) for r in defects(walk_ancestors(edges), "department").collect()}
+    found = {(r["node_id"], r["defect"]) for r in defects(chain_lengths(edges), "department").collect()}
     assert ("o1", "orphan") in found and ("c1", "cycle") in found and ("n16", "too_deep") in found
     assert ("n15", "too_deep") not in found
     pairs = closure_pairs(walk_ancestors(edges), 15).filter(F.col("node") == "n16").collect()
