@@ -17,6 +17,7 @@ PLAN_MODULES = [
     "roster.plans.flat_reports",
     "roster.plans.hierarchies",
     "roster.plans.feeds",
+    "roster.plans.feed_audit",
     "roster.plans.dimensions",
     "roster.plans.events",
     "roster.plans.workforce_trends",
