@@ -21,6 +21,7 @@ PLAN_MODULES = [
     "roster.plans.dimensions",
     "roster.plans.events",
     "roster.plans.workforce_trends",
+    "roster.plans.workforce_flow",
     "roster.plans.profile_feed",
     "roster.plans.quality_checks",
     "roster.plans.pipeline",
