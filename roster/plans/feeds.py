@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from roster.session import run_dir
 from roster.sources.delimited import bind_lines, header_columns, parse_flexible_date
-from roster.sources.sinks import read_if_present, write_feed
+from roster.sources.sinks import overwrite_table, read_if_present, read_table, write_feed
 from roster.sources.tables import Tables
 
 # Declared position staging schema (sanitised header names, in feed order).
@@ -108,9 +108,12 @@ STAGED_COLUMNS = ["source_file_name", "dt", "line_number", *POSITION_FIELDS, "in
 
 
 def stage_position_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed staging rows of the raw position feed (accepted lines only)."""
-    accepted, _ = stage_lines(Tables(spark, root).feed_lines)
-    return accepted.select(*STAGED_COLUMNS)
+    """Typed staging rows of the raw position feed, stored as a table beside the quarantined rejects."""
+    accepted, rejects = stage_lines(Tables(spark, root).feed_lines)
+    folder = run_dir(spark, "stg-position")
+    overwrite_table(rejects, f"{folder}/stg_position_rejects")
+    overwrite_table(accepted, f"{folder}/stg_position")
+    return read_table(spark, f"{folder}/stg_position").select(*STAGED_COLUMNS)
 
 
 def position_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
