@@ -13,6 +13,9 @@ anchor and are handled as one passage:
    fetched, and each is streamed through a run-compressed index of those before it:
    matching statistics of ``WINDOW`` bytes or more mark its repeated windows.
 
+An anchor with more than ``MANY`` passages, such as a common phrase, would keep one task
+busy for long.  Its windows are grouped by their own hashes, over all tasks.
+
 Documents move only for the second step and for cutting out what was found.
 """
 
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,7 @@ from roster.llm.run_index import RunIndex
 from roster.llm.tables import stored
 
 WINDOW, GRAM = 100, 32
+MANY = 1000
 BLOCK = 1 << 20
 _random = np.random.default_rng(7)
 _BYTE = _random.integers(0, 1 << 63, 256, np.uint64)
@@ -119,12 +124,28 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted passages."""
+    """The bytes of the wanted passages; those of frequent anchors as single windows under their own hashes, without bytes."""
+    names = ["anchor", "doc", "part", "place", "passage"]
     for batch in batches:
         for doc, part, text, wanted in zip(*batch.columns, strict=True):
             text, wanted = text.as_py(), wanted.as_py()
-            rows = [(w["anchor"], doc.as_py(), part.as_py(), w["place"], text[w["place"] >> 16 :][: (w["place"] & 255) + WINDOW - 1]) for w in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "doc", "part", "place", "passage"])
+            passages = [text[w["place"] >> 16 :][: (w["place"] & 255) + WINDOW - 1] for w in wanted]
+            single = [w["many"] for w in wanted]
+            anchors = [w["anchor"] for w, apart in zip(wanted, single, strict=True) if not apart]
+            places = [w["place"] for w, apart in zip(wanted, single, strict=True) if not apart]
+            kept = [passage for passage, apart in zip(passages, single, strict=True) if not apart]
+            if any(single):
+                apart = [(w["place"], passage) for w, passage in zip(wanted, passages, strict=True) if w["many"]]
+                window = hashes(np.frombuffer(b"".join(passage for _, passage in apart), np.uint8))[1].view(np.int64)
+                begin = 0
+                for place, passage in apart:
+                    n = place & 255
+                    anchors += window[begin : begin + n].tolist()
+                    places += [start << 16 | 1 for start in range(place >> 16, (place >> 16) + n)]
+                    begin += len(passage)
+                kept += [None] * (len(anchors) - len(kept))
+            columns = [pa.array(anchors, pa.int64()), *(pa.array([c.as_py()] * len(anchors), pa.int64()) for c in (doc, part))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(places, pa.int64()), pa.array(kept, pa.binary())], names)
 
 
 def _laid_out(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +191,23 @@ def _repeated(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(part[row]), pa.array((place[row] >> 16) + begin - starts[row]), pa.array(run)], ["doc", "part", "start", "windows"])
 
 
+def _equal_windows(table: pa.Table) -> pa.RecordBatch:
+    """All but the first of the windows with equal hashes; a window that is listed twice does not repeat itself."""
+    hashed, doc, part, place = (table[c].to_numpy() for c in ("anchor", "doc", "part", "place"))
+    _, first, size = np.unique(hashed, return_index=True, return_counts=True)
+    first = np.repeat(first, size)
+    later = np.flatnonzero((doc != doc[first]) | (part != part[first]) | (place != place[first]))
+    found = [doc[later], part[later], place[later] >> 16, np.ones(len(later), np.int64)]
+    return pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["doc", "part", "start", "windows"])
+
+
+def _decided(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    single = table["passage"].is_null()
+    for rows, repeated in ((table.filter(single), _equal_windows), (table.filter(pc.invert(single)), _repeated)):
+        if len(rows):
+            yield repeated(rows)
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows; rows come in the order anchor, doc, part, place, and an anchor's are compared together."""
     held: list[pa.RecordBatch] = []
@@ -180,12 +218,11 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = int(np.searchsorted(anchors, anchors[-1]))
         if cut or (held and held[-1].column(0)[-1].as_py() != anchors[0]):
             ready = pa.Table.from_batches([*held, batch.slice(0, cut)])
-            if len(ready):
-                yield _repeated(ready)
+            yield from _decided(ready)
             held = []
         held.append(batch.slice(cut))
     if held:
-        yield _repeated(pa.Table.from_batches(held))
+        yield from _decided(pa.Table.from_batches(held))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,10 +251,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         "*",
         (F.col("known") | (F.first(here).over(same) != here)).alias("repeat"),
         (F.min("content").over(anchor) != F.max("content").over(anchor)).alias("mixed"),
+        (F.count("*").over(anchor) > MANY).alias("many"),
     )
-    ranked = stored(ranked.where("repeat or mixed").select("anchor", "doc", "part", "place", "repeat"), "repeats")
+    ranked = stored(ranked.where("repeat or mixed").select("anchor", "doc", "part", "place", "repeat", "many"), "repeats")
     whole = ranked.where("repeat").select("doc", "part", F.expr("place >> 16").alias("start"), F.expr("place & 255").alias("windows"))
-    wanted = ranked.where("not repeat").distinct().groupBy("doc", "part").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+    wanted = ranked.where("not repeat").distinct().groupBy("doc", "part").agg(F.collect_list(F.struct("anchor", "place", "many")).alias("wanted"))
     fetched = docs.dropDuplicates(["doc", "part"]).join(wanted, ["doc", "part"]).select("doc", "part", "text", "wanted").mapInArrow(_fetched, "anchor long, doc long, part long, place long, passage binary")
     in_order = fetched.repartition("anchor").sortWithinPartitions("anchor", "doc", "part", "place")
     return whole.union(in_order.mapInArrow(_compared, "doc long, part long, start long, windows long"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from roster.llm import repeats
 from roster.llm.run_index import RunIndex, suffix_order
@@ -52,6 +53,31 @@ def test_many_contexts_of_one_phrase(spark):
         assert len(found) == len(rows) and all(x["kept"] == expected[x["doc_id"]] for x in found)
 
 
+def test_frequent_phrase_is_decided_by_single_windows(spark):
+    """A phrase with more surroundings than one task should compare never reaches the index, and nothing is missed."""
+    r = random.Random(6)
+    phrase = "".join(r.choices("abcdefgh", k=90))
+    sides = ["".join(r.choices("xyz ", k=60)) for _ in range(40)]
+    texts = [f"{r.choice(sides)[r.randint(0, 50):]}{phrase}{r.choice(sides)[:r.randint(0, 60)]}" for _ in range(1500)]
+    expected, seen = {}, set()
+    for i, text in enumerate(texts):
+        data = text.encode()
+        gone = bytearray(len(data))
+        for at in range(len(data) - 99):
+            if data[at : at + 100] in seen:
+                gone[at : at + 100] = b"\1" * 100
+            seen.add(data[at : at + 100])
+        expected[i] = bytes(c for c, g in zip(data, gone, strict=True) if not g)
+    found = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert {x["doc_id"]: x["kept"] for x in found} == expected
+    rows = [(i, i, text.encode()) for i, text in enumerate(texts)]
+    wanted = [[{"anchor": 5, "place": 1, "many": True}] for _ in rows]
+    columns = [pa.array(c) for c in (*zip(*rows, strict=True), wanted)]
+    pieces = list(repeats._fetched(iter([pa.RecordBatch.from_arrays(columns, ["doc", "part", "text", "wanted"])])))
+    assert all(piece["passage"].null_count == len(piece) for piece in pieces)
+    assert len({anchor for piece in pieces for anchor in piece["anchor"].to_pylist()}) == len({text[:100] for text in texts})
+
+
 def test_texts_that_share_an_id_or_have_none(spark):
     r = random.Random(9)
     shared, *own = ("".join(r.choices("abcdefgh ", k=150)) for _ in range(9))
