@@ -4,7 +4,7 @@ import json
 import os
 
 from roster.plans import monthly_aggregates as monthly
-from roster.plans.pipeline import dashboard_document, nightly_refresh
+from roster.plans.pipeline import dashboard_document, nightly_refresh, publish_dashboard_report
 from roster.plans.quality_checks import summarize
 from roster.plans.workforce_reports import headcount_trend, kpi_summary
 from roster.sources.sinks import read_table
@@ -31,6 +31,13 @@ def test_dashboard_document_is_json(spark):
     assert doc["kpi_summary"] == [{"headcount": 10, "companies": 2}] and doc["compensation"] == []
 
 
+def test_published_document_is_read_back_and_not_made_again(spark, data_dir):
+    report = publish_dashboard_report(spark, os.path.join(data_dir, "sf0.001"))
+    assert report.inputFiles() and all("/workforce_dashboard/" in name for name in report.inputFiles())
+    (row,) = report.collect()
+    assert row["report_name"] == json.loads(row["document"])["report"] == "workforce_dashboard"
+
+
 def test_refresh_rerun_skips_completed_steps(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     target = str(tmp_path / "warehouse")
