@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from roster.operators.quality import completeness, duplicate_keys, foreign_key, overlapping_pairs, rule, scd2_checks
+from roster.operators.quality import completeness, duplicate_keys, foreign_key, overlapping_pairs, rows_apart, rule, scd2_checks
 from roster.sources.sinks import append_new, overwrite_table, read_table, restate_window
 
 
@@ -12,6 +12,12 @@ def d(s):
     return dt.date.fromisoformat(s)
 
 
+def test_rows_apart_counts_both_sides_with_multiplicity(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (2, "x"), (4, "y")], "k int, v string")
+    assert rows_apart(a, b) == (2, 3) and rows_apart(a, a) == (0, 0) and rows_apart(a, a.limit(0)) == (4, 0)
+
+
 def test_overwrite_commits_new_version_and_keeps_old_readable(spark, tmp_path):
     table = str(tmp_path / "t")
     overwrite_table(spark.createDataFrame([(1,)], "x int"), table)
