@@ -17,9 +17,16 @@ from roster.sources.tables import Tables
 FATES = {"copy": "copies", "rejected": "rejected", "rescinded": "rescinded", "superseded": "superseded", "loaded": "loaded"}
 
 
-def _copies(rows: DataFrame) -> DataFrame:
-    """Rows stored more than once, with ``_extra``, the number of copies beyond the first."""
-    return rows.groupBy(*rows.columns).agg((F.count(F.lit(1)) - 1).alias("_extra")).filter("_extra > 0")
+def _copies(rows: DataFrame, *shown: str) -> DataFrame:
+    """The ``shown`` columns of rows stored more than once, with ``_extra``, the number of copies beyond the first.
+
+    The other columns are compared by two hashes of theirs, so that whole rows aren't
+    shuffled.  Hashes pass over nulls, so which columns are null is hashed as well.
+    """
+    rest = [F.col(c) for c in rows.columns if c not in shown]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in rest])
+    hashes = [F.xxhash64(nulls, *rest).alias("_hash"), F.hash(*reversed(rest), nulls).alias("_check")]
+    return rows.select(*shown, *hashes).groupBy(*shown, "_hash", "_check").agg((F.count(F.lit(1)) - 1).alias("_extra")).filter("_extra > 0")
 
 
 def _audit_rows(rows: DataFrame, feed: str, date: str, row_id, fate, count=1) -> DataFrame:
@@ -38,7 +45,7 @@ def transaction_fates(feed: str, raw: DataFrame, annotated: DataFrame) -> DataFr
     fate = F.when(F.col("idp_obsolete_date").isNotNull(), "rescinded").when(F.col("is_winner"), "loaded").otherwise("superseded")
     wid, date = F.col("transaction_wid"), "transaction_effective_date"
     return _audit_rows(annotated, feed, date, wid, fate).unionByName(
-        _audit_rows(_copies(raw), feed, date, wid, F.lit("copy"), F.col("_extra"))
+        _audit_rows(_copies(raw, "transaction_wid", date), feed, date, wid, F.lit("copy"), F.col("_extra"))
     )
 
 
@@ -50,7 +57,7 @@ def position_fates(lines: DataFrame) -> DataFrame:
     same = F.col("dt").eqNullSafe(F.col("_dt")) & (F.col("position_id") == F.col("_id"))
     fate = F.when(F.col("position_id").isNull(), "rejected").when(place == F.col("_last"), "loaded").otherwise("superseded")
     row_id = F.concat_ws(":", "source_file_name", "line_number")
-    copies = _copies(lines.filter("line_number > 1"))
+    copies = _copies(lines.filter("line_number > 1"), "source_file_name", "line_number", "dt")
     return (
         _audit_rows(accepted.join(last, same, "left"), "position", "dt", row_id, fate)
         .unionByName(_audit_rows(rejects, "position", "dt", row_id, F.lit("rejected")))

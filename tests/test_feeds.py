@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roster.functions.numeric import pct
+from roster.plans.feed_audit import _copies
 from roster.plans.feeds import FeedRejected, conform, stage_lines
 from roster.sources.delimited import header_columns
 from roster.sources.sinks import append_new, read_if_present, write_feed
@@ -96,3 +97,10 @@ def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
     (tmp_path / "broken" / "part.parquet").write_text("not a table")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         append_new(spark.range(1), str(tmp_path / "broken"), ["id"])
+
+
+def test_copies_are_found_without_moving_whole_rows(spark):
+    rows = [("a", "x", None, 1), ("a", "x", None, 1), ("a", None, "x", 1), ("b", "x", "y", 2), (None, "x", "y", 2), (None, "x", "y", 2), (None, "x", "y", 2)]
+    copies = _copies(spark.createDataFrame(rows, "id string, p string, q string, n int"), "id")
+    found = {row["id"]: row["_extra"] for row in copies.collect()}
+    assert found == {"a": 1, None: 2} and not {"p", "q", "n"} & set(copies.columns)
