@@ -163,6 +163,14 @@ def test_leaver_and_rehire_counted_around_gap(spark):
     assert [(g["gap_from"], g["gap_to"], g["return_date"]) for g in gaps] == [(d("2024-03-16"), d("2024-05-31"), d("2024-06-01"))]
 
 
+def test_month_ends_are_repeated_after_the_last_shuffle(spark):
+    job = jobs(spark, [job_row("a", "E1", "2024-01-10", "2024-01-10 09:00"), job_row("n", None, "2024-01-10", "2024-01-10 09:00")])
+    fact = headcount_frame(job, _pay(spark, []), _org(spark, []), rescinds(spark), as_of="2024-12-31", months=12)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate explode") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+    assert fact.count() == 24
+
+
 def test_asof_join_never_multiplies_and_takes_same_day(spark):
     left = spark.createDataFrame([("E1", d("2024-01-01")), ("E1", d("2024-02-01")), ("E2", d("2024-01-01"))], "k string, dte date")
     right = spark.createDataFrame([("E1", d("2024-01-01"), 1), ("E1", d("2024-01-15"), 2)], "k string, rd date, v int")
