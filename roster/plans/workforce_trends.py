@@ -91,9 +91,10 @@ def jobs_as_known(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF
         "sequence_number",
         "transaction_wid",
     )
-    kept = ["worker_status", "pay_through_date", "termination_date", "retired", "primary_termination_reason", "supervisory_organization"]
-    first = rows.groupBy("employee_id", "snapshot_date").agg(F.min_by(F.struct(*kept), order).alias("job"))
-    return first.select("employee_id", "snapshot_date", "job.*").withColumn("status_code", status_code(as_of=F.col("snapshot_date")))
+    # the status is found before grouping, as the sort of a group's rows then holds one letter and not the fields it comes from
+    kept = F.struct(status_code(as_of=F.col("snapshot_date")).alias("status_code"), "supervisory_organization")
+    first = rows.groupBy("employee_id", "snapshot_date").agg(F.min_by(kept, order).alias("job"))
+    return first.select("employee_id", "snapshot_date", "job.*")
 
 
 def restatement_impact(worker_job: DataFrame, rescinds: DataFrame, as_of: str = AS_OF, months: int = 24) -> DataFrame:
