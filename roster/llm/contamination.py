@@ -1,9 +1,10 @@
 """Benchmark items that occur in documents, exactly or with few edits.
 
-An item is cut into pieces of ``PIECE`` bytes.  An edit spoils at most one of them, so a
-copy with fewer edits than pieces still has the others, each moved by no more than the
-number of edits.  Places with that many pieces of an item are compared with its parts and then
-with the whole item by exact edit distance, so no copy within the limit is missed.
+An item is cut into parts, and these into pieces of ``PIECE`` bytes.  In a copy within the
+limit, one part has no more than its share of the edits.  An edit spoils at most one piece, so
+that part still has the others, each moved by no more than the number of edits.  Places with
+that many pieces of a part are compared with it and then with the whole item by exact edit
+distance, so no copy within the limit is missed.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 #: Items of fewer bytes are looked for as they are, as whole words; others have more pieces than edits.
 SHORT = 16
-PIECE, HASH_BITS, PLACE_BITS = 4, 20, 40
+PIECE, HASH_BITS = 4, 20
 BLOCK_BYTES = 16 << 20
 _SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
-_CHUNK, _TOGETHER = 1 << 16, 1 << 10
+_CHUNK, _MARGIN, _LANES = 1 << 17, 1 << 8, 1 << 13
+_SPAN = _CHUNK + 3 * _MARGIN
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -60,106 +62,156 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
     return (code * np.uint32(2654435761) >> np.uint32(32 - HASH_BITS)).astype(np.intp)
 
 
+def rarest_pieces(cost: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """Per row of parts the starts of its pieces, with ``spare`` bytes left out between or around them, of least total cost.
+
+    ``cost`` has a column for every start.
+    """
+    count = cost.shape[1] // PIECE
+    allowed, steps = np.where(np.arange(PIECE) <= spare[:, None], 0.0, np.inf), []
+    total = allowed
+    for k in range(count):
+        # the cheapest way to have left out at most so many bytes before this piece
+        least = np.minimum.accumulate(total, axis=1)
+        steps.append(np.maximum.accumulate(np.where(total == least, np.arange(PIECE), 0), axis=1))
+        total = least + cost[:, PIECE * k : PIECE * k + PIECE] + allowed
+    skipped, starts = np.argmin(total, axis=1), np.empty((len(cost), count), np.int64)
+    for k in reversed(range(count)):
+        starts[:, k] = PIECE * k + skipped
+        skipped = steps[k][np.arange(len(cost)), skipped]
+    return starts
+
+
 class ItemIndex:
-    """The pieces of all items, by hash; of an item's layouts, the one with the rarest pieces."""
+    """The pieces of all items, by hash.
+
+    An item is cut into parts of at most 64 bytes, a machine word of letters, and a part into its rarest pieces.
+    """
 
     def __init__(self, items: list[tuple[object, bytes]], most: float):
         self.items = items
-        self.slack = np.array([int(most * len(item)) if len(item) >= SHORT else 0 for _, item in items], np.int64)
-        hashes = [gram_hashes(np.frombuffer(item, np.uint8)) for _, item in items]
-        common = np.bincount(np.concatenate([np.zeros(0, np.intp), *hashes]), minlength=1 << HASH_BITS)
-        self.needed = np.ones(len(items), np.int64)
-        keys, bases = [np.zeros(0, np.intp)], [np.zeros(0, np.int64)]
-        for number, hashed in enumerate(hashes):
-            slack, pieces = int(self.slack[number]), len(items[number][1]) // PIECE
-            if not pieces:
-                continue
-            self.needed[number] = pieces - slack
-            layouts = [np.arange(shift, len(hashed), PIECE) for shift in range(PIECE)]
-            chosen = min((x for x in layouts if len(x) == pieces), key=lambda x: common[hashed[x]].sum())
-            keys.append(hashed[chosen])
-            bases.append((number << PLACE_BITS) + (1 << PLACE_BITS - 1) - chosen)
+        self.slack = [int(most * len(item)) if len(item) >= SHORT else 0 for _, item in items]
+        self.letters = np.frombuffer(b"".join(item for _, item in items), np.uint8)
+        parts, at = [], 0
+        for n, (_, item) in enumerate(items):
+            count = -(-len(item) // 64) if len(item) >= PIECE else 0
+            cuts = [len(item) * k // count for k in range(count + 1)] if count else []
+            parts += [(n, cut, at + cut, end - cut, self.slack[n] // count) for cut, end in zip(cuts, cuts[1:], strict=False)]
+            at += len(item)
+        #: Per part its item, its places in the item and in ``letters``, its size and its share of the edits.
+        self.item, self.offset, self.begin, self.size, self.edits = np.array(parts, np.int64).reshape(-1, 5).T
+        hashed = gram_hashes(np.append(self.letters, np.zeros(PIECE, np.uint8)))
+        common = np.bincount(hashed, minlength=1 << HASH_BITS)
+        keys, places = [np.zeros(0, np.intp)], [np.zeros(0, np.int64)]
+        for count in np.unique(self.size // PIECE).tolist():
+            own = np.flatnonzero(self.size // PIECE == count)
+            grams = hashed.take(self.begin[own][:, None] + np.arange(PIECE * count), mode="clip")
+            starts = rarest_pieces(common[grams], self.size[own] % PIECE)
+            keys.append(np.take_along_axis(grams, starts, axis=1).ravel())
+            places.append((own[:, None] * _SPAN - starts).ravel())
+        self.needed = self.size // PIECE - self.edits
         key = np.concatenate(keys)
-        self.bases = np.concatenate(bases)[np.argsort(key, kind="stable")]
-        self.count = np.bincount(key, minlength=1 << HASH_BITS)
-        self.first = np.cumsum(self.count) - self.count
-        self.longest = max((len(item) for _, item in items), default=0)
-
-    def proposals(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, start, stop) of the parts of the text that have enough of an item's pieces in place."""
-        step = max(_CHUNK, 4 * self.longest)
-        for at in range(0, len(text), step):
-            hashed = gram_hashes(text[at : at + step + 2 * self.longest])
+        number = np.int32 if (len(parts) + 1) * _SPAN < 1 << 31 else np.int64
+        self.places = (np.concatenate(places)[np.argsort(key, kind="stable")] + _MARGIN).astype(number)
+        self.edges = (np.arange(len(parts) + 1) * _SPAN).astype(number)
+        self.count = np.bincount(key, minlength=1 << HASH_BITS).astype(np.int32)
+        self.first = (np.cumsum(self.count) - self.count).astype(np.int32)
+
+    def proposals(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(part, first, last): the part may begin between these places of the text, as enough of its pieces lie there."""
+        for at in range(0, len(text), _CHUNK):
+            hashed = gram_hashes(text[at : at + _CHUNK + _MARGIN])
             count = self.count.take(hashed)
             hits = np.flatnonzero(count)
             count = count[hits]
             ends = np.cumsum(count)
-            entry = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[hashed[hits]] - ends + count, count)
-            # a piece found at its place in a copy gives the copy's start, up to the edits before it
-            start = np.sort(self.bases[entry] + np.repeat(hits, count))
-            item = start >> PLACE_BITS
-            last = np.arange(len(start)) + self.needed[item] - 1
-            near = np.flatnonzero(last < len(start))
-            near = near[start[last[near]] - start[near] <= self.slack[item[near]]]
-            begin = stop = number = last_place = -1
-            for n, place in zip(item[near].tolist(), (start[near] & (1 << PLACE_BITS) - 1).tolist(), strict=True):
-                place += at - (1 << PLACE_BITS - 1)
-                slack = int(self.slack[n])
-                if n != number or place > last_place + slack:
-                    if number >= 0:
-                        yield number, begin, stop
-                    number, begin = n, place - slack
-                last_place, stop = place, place + len(self.items[n][1]) + slack
-            if number >= 0:
-                yield number, begin, stop
-
-
-    def plausible(self, text: np.ndarray, places: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-        """The proposals where a part of the item lies within its share of the edits.
-
-        Of the parts of an item, of at most 64 bytes each, one has no more than the mean
-        of the edits.  Each part takes one machine word, and many are searched at once.
-        """
-        places = sorted(places, key=lambda place: place[2] - place[1] - len(self.items[place[0]][1]))
-        for at in range(0, len(places), _TOGETHER):
-            some = places[at : at + _TOGETHER]
-            parts, owner, most, place, width = [], [], [], [], 0
-            for k, (number, begin, stop) in enumerate(some):
-                item = self.items[number][1]
-                count = -(-len(item) // 64)
-                cuts = [len(item) * n // count for n in range(count + 1)]
-                parts += [item[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-                owner += [k] * count
-                most += [int(self.slack[number]) // count] * count
-                place += [begin + cut for cut in cuts[:-1]]
-                width = max(width, stop - begin - len(item) + len(parts[-1]))
-            owner = np.array(owner)
-            best = _least_edits(text, np.array(place), width, parts)
-            for k in np.unique(owner[best <= np.array(most)]).tolist():
-                yield some[k]
-
-
-def _least_edits(text: np.ndarray, place: np.ndarray, width: int, parts: list[bytes]) -> np.ndarray:
-    """Per part the smallest edit distance to anything in ``width`` bytes of the text from its place on."""
-    known = {part: n for n, part in enumerate(dict.fromkeys(parts))}
-    match = np.zeros((len(known), 256), np.uint64)
-    for part, n in known.items():
-        for i, c in enumerate(part):
-            match[n, c] |= _BITS[i]
-    match, row = match.ravel(), np.array([known[part] for part in parts]) * 256
-    size = np.array(list(map(len, parts)))
-    top, one = (size - 1).astype(np.uint64), np.uint64(1)
-    plus, minus = np.full(len(parts), ~np.uint64(0)), np.zeros(len(parts), np.uint64)
-    score, best = size.copy(), size.copy()
-    for step in range(width):
-        equal = match.take(row + text.take(place + step, mode="clip"))
-        diagonal = (((equal & plus) + plus) ^ plus) | equal
-        up, down = minus | ~(diagonal | plus), plus & diagonal
-        score += (up >> top & one).view(np.int64) - (down >> top & one).view(np.int64)
+            entry = np.repeat(self.first[hashed[hits]] - ends + count, count)
+            entry += np.arange(len(entry))
+            # a piece found at its place in a copy gives the start of the part, up to the edits before it
+            starts = self.places.take(entry)
+            starts += np.repeat(hits.astype(starts.dtype), count)
+            starts.sort()
+            bounds = np.searchsorted(starts, self.edges)
+            parts, near = np.flatnonzero(np.diff(bounds) >= self.needed), []
+            for begin, end, needed, edits in zip(bounds[parts].tolist(), bounds[parts + 1].tolist(), self.needed[parts].tolist(), self.edits[parts].tolist(), strict=True):
+                first = starts[begin : end - needed + 1]
+                near.append(first[starts[begin + needed - 1 : end] - first <= edits])
+            if near:
+                part, place = np.repeat(parts, list(map(len, near))), np.concatenate(near).astype(np.int64)
+                apart = np.flatnonzero(np.diff(place) > self.edits[part[1:]])
+                place += at - part * _SPAN - _MARGIN
+                first, last = np.append(0, apart + 1), np.append(apart, len(place) - 1)
+                if len(place):
+                    yield part[first], place[first], place[last]
+
+    def plausible(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, start, stop) of the parts of the text that hold a part of the item within its share of the edits."""
+        found = list(self.proposals(text))
+        if not found:
+            return
+        part, first, last = map(np.concatenate, zip(*found, strict=True))
+        width = last - first + self.size[part] + 2 * self.edits[part]
+        # of about the same width, those of one part are neighbours, so that its letters are at hand
+        order = np.lexsort((part, -(width >> 3)))
+        for at in range(0, len(part), _LANES):
+            some = order[at : at + _LANES]
+            some = some[np.argsort(-width[some], kind="stable")]
+            known, row = np.unique(part[some], return_inverse=True)
+            edits = self.edits[part[some]]
+            best = _least_edits(text, first[some] - edits, width[some], row, self.letters, self.begin[known], self.size[known])
+            for k in some[best <= edits].tolist():
+                n = int(self.item[part[k]])
+                before = int(self.offset[part[k]]) + self.slack[n]
+                yield n, int(first[k]) - before, int(last[k]) - before + len(self.items[n][1]) + 2 * self.slack[n]
+
+
+def _least_edits(text: np.ndarray, place: np.ndarray, width: np.ndarray, row: np.ndarray, letters: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Per place the smallest edit distance of its part to anything in the next ``width`` bytes of the text; widest first.
+
+    Part ``row`` has the ``size[row]`` letters from ``begin[row]`` on.  It takes the upper bits of a word;
+    the lower ones match everything.
+    """
+    below = _BITS[64 - size] - np.uint64(1)
+    match = np.repeat(below, 256)
+    for i in range(int(size.max())):
+        has = np.flatnonzero(size > i)
+        match[has * 256 + letters[begin[has] + i]] |= _BITS[64 - size[has] + i]
+    plus, minus = ~below[row], np.zeros(len(row), np.uint64)
+    score = size[row].astype(np.int8)
+    best = least = score.copy()
+    row, place = row * 256, place.copy()
+    equal, diagonal, up, down = np.empty((4, len(row)), np.uint64)
+    rises, falls = np.empty((2, len(row)), bool)
+    for step in range(int(width[0])):
+        if step % 16 == 0:
+            live = int(np.searchsorted(-width, -step))
+            place, row, plus, minus, score, best, equal, diagonal, up, down, rises, falls = (
+                x[:live] for x in (place, row, plus, minus, score, best, equal, diagonal, up, down, rises, falls)
+            )
+        match.take(row + text.take(place, mode="clip"), out=equal, mode="clip")
+        place += 1
+        np.bitwise_and(equal, plus, out=diagonal)
+        diagonal += plus
+        diagonal ^= plus
+        diagonal |= equal
+        np.bitwise_or(diagonal, plus, out=up)
+        np.invert(up, out=up)
+        up |= minus
+        np.bitwise_and(plus, diagonal, out=down)
+        # the highest bit is the sign
+        np.less(up.view(np.int64), 0, out=rises)
+        np.less(down.view(np.int64), 0, out=falls)
+        score += rises.view(np.int8)
+        score -= falls.view(np.int8)
         np.minimum(best, score, out=best)
-        up, down, equal = up << one, down << one, equal | minus
-        plus, minus = down | ~(equal | up), up & equal
-    return best
+        up += up
+        down += down
+        equal |= minus
+        np.bitwise_and(up, equal, out=minus)
+        np.bitwise_or(equal, up, out=plus)
+        np.invert(plus, out=plus)
+        plus |= down
+    return least
 
 
 def _as_words(item: bytes) -> re.Pattern[bytes]:
@@ -174,7 +226,7 @@ def _matches(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
         rows: dict[tuple[int, object], int] = {(d, item_id): 0 for item_id, word in tiny for d, t in enumerate(texts) if word.search(t)}
         text = np.frombuffer(b"\0".join(texts), np.uint8)
-        for number, begin, stop in index.plausible(text, list(index.proposals(text))):
+        for number, begin, stop in index.plausible(text):
             item_id, item = index.items[number]
             slack = int(index.slack[number])
             for doc in range(int(np.searchsorted(begins, max(0, begin), "right")) - 1, min(len(texts), int(np.searchsorted(begins, stop)))):

@@ -5,6 +5,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -203,6 +204,36 @@ def test_no_copy_within_the_limit_is_missed(spark):
     assert found == expected and len(expected) >= 122
 
 
+def test_parts_of_items_are_compared_in_one_word():
+    """Edit distances of many parts at once, up to a full word of 64 bytes, against those of one at a time."""
+    r = random.Random(3)
+    parts = [prose(r, 40)[:n].encode() for n in (64, 60, 33, 4)]
+    sizes = np.array(list(map(len, parts)))
+    text = " ".join(prose(r, 20) + part.decode().replace("e", "", 2) for part in parts for _ in range(3)).encode()
+    places = np.arange(0, len(text) - 100, 7)
+    row, width = places % 4, np.sort(r.choices(range(4, 100), k=len(places)))[::-1]
+    found = contamination._least_edits(np.frombuffer(text, np.uint8), places, width, row, np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes, sizes)
+    for place, wide, k, edits in zip(places, width, row, found, strict=True):
+        # a place may be searched a little further than asked
+        assert contamination.edit_distance_within(parts[k], text[place : place + wide + 16]) <= edits
+        assert edits <= contamination.edit_distance_within(parts[k], text[place : place + wide])
+
+
+def test_every_part_keeps_a_piece():
+    items = [(n, bytes(range(1, 201)) * (n // 200 + 1)) for n in range(16, 1500)]
+    index = contamination.ItemIndex([(n, item[:n]) for n, item in items], 0.2)
+    assert index.needed.min() >= 1 and index.size.max() <= 64
+    assert all(np.bincount(index.item, index.edits + 1) > index.slack)
+
+
+def test_the_rarest_pieces_are_chosen():
+    cost = np.random.default_rng(5).integers(0, 9, (40, 12))
+    spare = np.arange(40) % 4
+    for row, left, starts in zip(cost, spare, contamination.rarest_pieces(cost, spare), strict=True):
+        ways = [(a, 4 + b, 8 + c) for a in range(left + 1) for b in range(a, left + 1) for c in range(b, left + 1)]
+        assert tuple(starts) in ways and row[starts].sum() == min(row[list(w)].sum() for w in ways)
+
+
 def test_repeats_to_the_byte(docs, rows, none):
     seen, expected = set(), {}
     for i, text in sorted({(i, t) for i, t, _ in rows if i is not None}):
