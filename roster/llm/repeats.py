@@ -34,19 +34,28 @@ from roster.llm.tables import stored
 
 WINDOW, GRAM = 100, 32
 MANY = 1000
-BLOCK = 1 << 20
+BLOCK, STRETCH = 1 << 20, 1 << 14
 _random = np.random.default_rng(7)
 _BYTE = _random.integers(0, 1 << 63, 256, np.uint64)
 _FACTOR = _random.integers(0, 1 << 63, 12, np.uint64) | np.uint64(1)
 
 
 def _mix(a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
-    h = a * _FACTOR[k] + b
-    return h ^ h >> np.uint64(31)
+    h = a * _FACTOR[k]
+    h += b
+    h ^= h >> np.uint64(31)
+    return h
 
 
 def hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """At every start the hash of ``GRAM`` bytes and that of ``WINDOW`` bytes, by doubling lengths."""
+    """At every start the hash of ``GRAM`` bytes and that of ``WINDOW`` bytes, a stretch at a time that fits the processor's cache."""
+    starts = range(0, max(1, len(text) - WINDOW + 1), STRETCH)
+    grams, windows = zip(*(_stretch_hashes(text[at : at + STRETCH + WINDOW - 1]) for at in starts), strict=True)
+    return np.concatenate([*(gram[:STRETCH] for gram in grams[:-1]), grams[-1]]), np.concatenate(windows)
+
+
+def _stretch_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of one stretch, by doubling lengths."""
     by_length, n = {1: _BYTE[text]}, 1
     while 2 * n <= WINDOW:
         by_length[2 * n] = _mix(by_length[n][:-n], by_length[n][n:], n.bit_length())
@@ -57,14 +66,16 @@ def hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchors(gram: np.ndarray, windows: int) -> np.ndarray:
     """For every window the first place of its smallest gram hash."""
-    wide, n, best = WINDOW - GRAM + 1, 1, np.arange(len(gram))
-
-    def lower(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(gram[b] < gram[a], b, a)
-
+    wide, n = WINDOW - GRAM + 1, 1
+    # the upper bits of the hash, and below them the place
+    bits = np.uint64(len(gram).bit_length())
+    best = gram >> bits << bits
+    best |= np.arange(len(gram), dtype=np.uint64)
     while 2 * n <= wide:
-        best, n = lower(best[:-n], best[n:]), 2 * n
-    return lower(best[:windows], best[wide - n : wide - n + windows])
+        best, n = np.minimum(best[:-n], best[n:]), 2 * n
+    best = np.minimum(best[:windows], best[wide - n : wide - n + windows])
+    best &= (np.uint64(1) << bits) - np.uint64(1)
+    return best.astype(np.intp)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

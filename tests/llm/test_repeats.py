@@ -87,3 +87,19 @@ def test_texts_that_share_an_id_or_have_none(spark):
     first = [(7, own[3] + shared), (8, own[6]), (0, own[0]), (0, own[0]), (0, own[1]), (0, own[2])]
     either = ([(7, own[4]), (7, own[5])], [(7, ""), (7, own[5] + own[4])])
     assert kept in [sorted(first + pair) for pair in either]
+
+
+def test_hashes_and_anchors_of_long_texts():
+    """Equal windows have equal hashes and their anchor at the same place, wherever they stand in a text."""
+    r = np.random.default_rng(8)
+    piece = r.integers(97, 100, repeats.STRETCH // 2 + 77).astype(np.uint8)
+    text = np.concatenate([piece, r.integers(97, 123, 1000).astype(np.uint8), piece, piece])
+    gram, window = repeats.hashes(text)
+    assert len(gram) == len(text) - repeats.GRAM + 1 and len(window) == len(text) - repeats.WINDOW + 1
+    anchor = repeats._anchors(gram, len(window)) - np.arange(len(window))
+    assert anchor.min() >= 0 and anchor.max() <= repeats.WINDOW - repeats.GRAM
+    n, again = len(piece) - repeats.WINDOW + 1, len(piece) + 1000
+    for begin in (again, again + len(piece)):
+        assert (window[:n] == window[begin : begin + n]).all() and (anchor[:n] == anchor[begin : begin + n]).all()
+    alone = [repeats.hashes(text[at : at + repeats.WINDOW])[1][0] for at in range(0, len(window), 501)]
+    assert (window[::501] == alone).all()
