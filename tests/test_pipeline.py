@@ -3,7 +3,10 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from roster.plans import monthly_aggregates as monthly
+from roster.plans import pipeline
 from roster.plans.pipeline import dashboard_document, nightly_refresh, publish_dashboard_report
 from roster.plans.quality_checks import summarize
 from roster.plans.workforce_reports import headcount_trend, kpi_summary
@@ -49,3 +52,13 @@ def test_refresh_rerun_skips_completed_steps(spark, data_dir, tmp_path):
     assert sorted(monthly.trend(headcount).collect()) == sorted(headcount_trend(spark, root).collect())
     second = {r["step"]: r["status"] for r in nightly_refresh(spark, root, target, batch_id="b1").collect()}
     assert set(second.values()) == {"SKIPPED"}
+
+
+def test_quality_checks_run_once_for_their_results(spark, tmp_path, monkeypatch):
+    """Storing the results and counting them evaluates each check one time; other batches are not counted."""
+    runs = spark.sparkContext.accumulator(0)
+    checked = F.udf(lambda name: runs.add(1) or True, "boolean")
+    checks = spark.createDataFrame([("a",), ("b",), ("c",)], "test_name string").filter(checked("test_name"))
+    monkeypatch.setattr(pipeline.qc, "suite_results", lambda spark, root: checks)
+    assert [pipeline._append_results(spark, "", str(tmp_path / "results"), batch) for batch in ("b1", "b2")] == [3, 3]
+    assert runs.value == 6
