@@ -1,10 +1,11 @@
 """Benchmark items that occur in documents, exactly or with few edits.
 
-An item is cut into parts, and these into pieces of ``PIECE`` bytes.  In a copy within the
-limit, one part has no more than its share of the edits.  An edit spoils at most one piece, so
-that part still has the others, each moved by no more than the number of edits.  Places with
-that many pieces of a part are compared with it and then with the whole item by exact edit
-distance, so no copy within the limit is missed.
+An item is cut into sections, and of each section some pieces of ``PIECE`` bytes are looked for,
+the rarest ones and a few more than its share of the edits.  In a copy within the limit, one
+section has no more than that share.  An edit spoils at most one piece, so that section still has
+the others, each moved by no more than the number of edits.  Places with that many pieces of a
+section are compared with its parts and then with the whole item by exact edit distance, so no
+copy within the limit is missed.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 #: Items of fewer bytes are looked for as they are, as whole words; others have more pieces than edits.
 SHORT = 16
 PIECE, HASH_BITS = 4, 20
+#: A copy of a section keeps this many of the pieces looked for, or as many as the section can have.
+SECTION, ENOUGH = 256, 6
 BLOCK_BYTES = 16 << 20
 _SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
-_CHUNK, _MARGIN, _LANES = 1 << 17, 1 << 8, 1 << 13
-_SPAN = _CHUNK + 3 * _MARGIN
+_CHUNK, _MARGIN, _LANES = 1 << 16, 1 << 9, 1 << 13
+#: Where the place in the text and the section begin in a number that has the piece in its lowest bits.
+_PLACE_AT, _SECTION_AT = 6, 24
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -62,19 +66,20 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
     return (code * np.uint32(2654435761) >> np.uint32(32 - HASH_BITS)).astype(np.intp)
 
 
-def rarest_pieces(cost: np.ndarray, spare: np.ndarray) -> np.ndarray:
-    """Per row of parts the starts of its pieces, with ``spare`` bytes left out between or around them, of least total cost.
+def rarest_pieces(cost: np.ndarray, spare: np.ndarray, count: int | None = None) -> np.ndarray:
+    """Per row the starts of its ``count`` pieces, with ``spare`` bytes left out between or around them, of least total cost.
 
-    ``cost`` has a column for every start.
+    ``cost`` has a column for every start.  Without ``count``, as many pieces as fit.
     """
-    count = cost.shape[1] // PIECE
-    allowed, steps = np.where(np.arange(PIECE) <= spare[:, None], 0.0, np.inf), []
+    count = count or cost.shape[1] // PIECE
+    skips = np.arange(cost.shape[1] - PIECE * (count - 1))
+    allowed, steps = np.where(skips <= spare[:, None], 0.0, np.inf), []
     total = allowed
     for k in range(count):
         # the cheapest way to have left out at most so many bytes before this piece
         least = np.minimum.accumulate(total, axis=1)
-        steps.append(np.maximum.accumulate(np.where(total == least, np.arange(PIECE), 0), axis=1))
-        total = least + cost[:, PIECE * k : PIECE * k + PIECE] + allowed
+        steps.append(np.maximum.accumulate(np.where(total == least, skips, 0), axis=1))
+        total = least + cost[:, PIECE * k : PIECE * k + len(skips)] + allowed
     skipped, starts = np.argmin(total, axis=1), np.empty((len(cost), count), np.int64)
     for k in reversed(range(count)):
         starts[:, k] = PIECE * k + skipped
@@ -82,87 +87,119 @@ def rarest_pieces(cost: np.ndarray, spare: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _runs(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``first``, ``first`` + 1 and so on, ``count`` numbers for each row."""
+    runs = np.repeat(first - np.cumsum(count) + count, count)
+    runs += np.arange(len(runs))
+    return runs
+
+
 class ItemIndex:
-    """The pieces of all items, by hash.
+    """The rarest pieces of all items, by hash.
 
-    An item is cut into parts of at most 64 bytes, a machine word of letters, and a part into its rarest pieces.
+    An item is cut into sections of at most ``SECTION`` bytes, and these into parts of at most 64, a machine word of letters.
     """
 
     def __init__(self, items: list[tuple[object, bytes]], most: float):
         self.items = items
         self.slack = [int(most * len(item)) if len(item) >= SHORT else 0 for _, item in items]
         self.letters = np.frombuffer(b"".join(item for _, item in items), np.uint8)
-        parts, at = [], 0
+        sections, at = [], 0
         for n, (_, item) in enumerate(items):
-            count = -(-len(item) // 64) if len(item) >= PIECE else 0
+            count = -(-len(item) // SECTION) if len(item) >= PIECE else 0
             cuts = [len(item) * k // count for k in range(count + 1)] if count else []
-            parts += [(n, cut, at + cut, end - cut, self.slack[n] // count) for cut, end in zip(cuts, cuts[1:], strict=False)]
+            sections += [(n, cut, at + cut, end - cut, self.slack[n] // count) for cut, end in zip(cuts, cuts[1:], strict=False)]
             at += len(item)
-        #: Per part its item, its places in the item and in ``letters``, its size and its share of the edits.
-        self.item, self.offset, self.begin, self.size, self.edits = np.array(parts, np.int64).reshape(-1, 5).T
+        table = np.array(sections, np.int64).reshape(-1, 5)
+        pieces = np.minimum(table[:, 3] // PIECE, table[:, 4] + ENOUGH)
+        order = np.argsort(pieces - table[:, 4], kind="stable")
+        #: Per section its item, its places in the item and in ``letters``, its share of the edits and the pieces
+        #: that a copy keeps, fewest first.
+        self.item, self.offset, begin, length, self.edits = table[order].T
+        pieces = pieces[order]
+        self.needed = pieces - self.edits
+        #: Per part its place in the section and in ``letters`` and its size; those of a section follow each other.
+        self.parts = -(-length // 64)
+        self.first_part = np.cumsum(self.parts) - self.parts
+        own, k = np.repeat(np.arange(len(length)), self.parts), _runs(np.zeros_like(self.parts), self.parts)
+        self.inside = length[own] * k // self.parts[own]
+        self.begin, self.size = begin[own] + self.inside, length[own] * (k + 1) // self.parts[own] - self.inside
+
         hashed = gram_hashes(np.append(self.letters, np.zeros(PIECE, np.uint8)))
         common = np.bincount(hashed, minlength=1 << HASH_BITS)
         keys, places = [np.zeros(0, np.intp)], [np.zeros(0, np.int64)]
-        for count in np.unique(self.size // PIECE).tolist():
-            own = np.flatnonzero(self.size // PIECE == count)
-            grams = hashed.take(self.begin[own][:, None] + np.arange(PIECE * count), mode="clip")
-            starts = rarest_pieces(common[grams], self.size[own] % PIECE)
-            keys.append(np.take_along_axis(grams, starts, axis=1).ravel())
-            places.append((own[:, None] * _SPAN - starts).ravel())
-        self.needed = self.size // PIECE - self.edits
+        for size, count in np.unique(np.stack([length, pieces]), axis=1).T.tolist():
+            alike = np.flatnonzero((length == size) & (pieces == count))
+            for some in np.split(alike, range(1024, len(alike), 1024)):
+                grams = hashed[begin[some][:, None] + np.arange(size - PIECE + 1)]
+                starts = rarest_pieces(common[grams], np.full(len(some), size - PIECE * count), count)
+                keys.append(np.take_along_axis(grams, starts, axis=1).ravel())
+                places.append(((some[:, None] << _SECTION_AT) + (_MARGIN - starts << _PLACE_AT) + np.arange(count)).ravel())
         key = np.concatenate(keys)
-        number = np.int32 if (len(parts) + 1) * _SPAN < 1 << 31 else np.int64
-        self.places = (np.concatenate(places)[np.argsort(key, kind="stable")] + _MARGIN).astype(number)
-        self.edges = (np.arange(len(parts) + 1) * _SPAN).astype(number)
+        self.places = np.concatenate(places)[np.argsort(key, kind="stable")]
         self.count = np.bincount(key, minlength=1 << HASH_BITS).astype(np.int32)
-        self.first = (np.cumsum(self.count) - self.count).astype(np.int32)
+        self.first = np.cumsum(self.count) - self.count
 
     def proposals(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(part, first, last): the part may begin between these places of the text, as enough of its pieces lie there."""
+        """(section, first, last): the section may begin between these places of the text, as enough of its pieces lie there."""
+        kinds, edges = np.unique(self.needed, return_index=True)
+        edges = np.append(edges, len(self.needed)) << _SECTION_AT
+        widest = int(self.edits.max(initial=0)) + 1 << _PLACE_AT
         for at in range(0, len(text), _CHUNK):
             hashed = gram_hashes(text[at : at + _CHUNK + _MARGIN])
             count = self.count.take(hashed)
             hits = np.flatnonzero(count)
             count = count[hits]
-            ends = np.cumsum(count)
-            entry = np.repeat(self.first[hashed[hits]] - ends + count, count)
-            entry += np.arange(len(entry))
-            # a piece found at its place in a copy gives the start of the part, up to the edits before it
-            starts = self.places.take(entry)
-            starts += np.repeat(hits.astype(starts.dtype), count)
-            starts.sort()
-            bounds = np.searchsorted(starts, self.edges)
-            parts, near = np.flatnonzero(np.diff(bounds) >= self.needed), []
-            for begin, end, needed, edits in zip(bounds[parts].tolist(), bounds[parts + 1].tolist(), self.needed[parts].tolist(), self.edits[parts].tolist(), strict=True):
-                first = starts[begin : end - needed + 1]
-                near.append(first[starts[begin + needed - 1 : end] - first <= edits])
-            if near:
-                part, place = np.repeat(parts, list(map(len, near))), np.concatenate(near).astype(np.int64)
-                apart = np.flatnonzero(np.diff(place) > self.edits[part[1:]])
-                place += at - part * _SPAN - _MARGIN
-                first, last = np.append(0, apart + 1), np.append(apart, len(place) - 1)
-                if len(place):
-                    yield part[first], place[first], place[last]
+            # a piece found at its place in a copy gives the start of the section, up to the edits before it
+            found = self.places.take(_runs(self.first[hashed[hits]], count))
+            found += np.repeat(hits << _PLACE_AT, count)
+            found.sort()
+            bounds, near = np.searchsorted(found, edges).tolist(), [np.zeros(0, np.intp)]
+            for needed, begin, end in zip(kinds.tolist(), bounds, bounds[1:], strict=False):
+                if end - begin >= needed:
+                    near.append(begin + np.flatnonzero(found[begin + needed - 1 : end] - found[begin : end - needed + 1] < widest))
+            near = np.concatenate(near)
+            section = found[near] >> _SECTION_AT
+            near = near[(found[near + self.needed[section] - 1] >> _PLACE_AT) - (found[near] >> _PLACE_AT) <= self.edits[section]]
+            if not len(near):
+                continue
+            place = found[near] >> _PLACE_AT
+            edits = self.edits[found[near] >> _SECTION_AT]
+            apart = np.flatnonzero(np.diff(place) > edits[1:])
+            first, last = np.append(0, apart + 1), np.append(apart, len(place) - 1)
+            # a piece that the text repeats there counts once
+            count = np.searchsorted(found, place[last] + edits[last] + 1 << _PLACE_AT) - near[first]
+            pieces = found[_runs(near[first], count)] & (1 << _PLACE_AT) - 1
+            pieces += np.repeat(np.arange(len(first)) << _PLACE_AT, count)
+            section = found[near[first]] >> _SECTION_AT
+            enough = np.bincount(np.unique(pieces) >> _PLACE_AT, minlength=len(first)) >= self.needed[section]
+            section, first, last = section[enough], place[first[enough]], place[last[enough]]
+            start = at - _MARGIN - (section << _SECTION_AT - _PLACE_AT)
+            yield section, first + start, last + start
 
     def plausible(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, start, stop) of the parts of the text that hold a part of the item within its share of the edits."""
+        """(item, start, stop) of the parts of the text that may hold the item, as the parts of a section are there within its share of the edits."""
         found = list(self.proposals(text))
         if not found:
             return
-        part, first, last = map(np.concatenate, zip(*found, strict=True))
-        width = last - first + self.size[part] + 2 * self.edits[part]
+        section, first, last = map(np.concatenate, zip(*found, strict=True))
+        place = np.repeat(np.arange(len(section)), self.parts[section])
+        part = _runs(self.first_part[section], self.parts[section])
+        begin = (first - self.edits[section])[place] + self.inside[part]
+        width = (last - first + 2 * self.edits[section])[place] + self.size[part]
+        total = np.zeros(len(section), np.int64)
         # of about the same width, those of one part are neighbours, so that its letters are at hand
         order = np.lexsort((part, -(width >> 3)))
         for at in range(0, len(part), _LANES):
             some = order[at : at + _LANES]
             some = some[np.argsort(-width[some], kind="stable")]
             known, row = np.unique(part[some], return_inverse=True)
-            edits = self.edits[part[some]]
-            best = _least_edits(text, first[some] - edits, width[some], row, self.letters, self.begin[known], self.size[known])
-            for k in some[best <= edits].tolist():
-                n = int(self.item[part[k]])
-                before = int(self.offset[part[k]]) + self.slack[n]
-                yield n, int(first[k]) - before, int(last[k]) - before + len(self.items[n][1]) + 2 * self.slack[n]
+            best = _least_edits(text, begin[some], width[some], row, self.letters, self.begin[known], self.size[known])
+            np.add.at(total, place[some], best)
+        for k in np.flatnonzero(total <= self.edits[section]).tolist():
+            n = int(self.item[section[k]])
+            before = int(self.offset[section[k]]) + self.slack[n]
+            yield n, int(first[k]) - before, int(last[k]) - before + len(self.items[n][1]) + 2 * self.slack[n]
 
 
 def _least_edits(text: np.ndarray, place: np.ndarray, width: np.ndarray, row: np.ndarray, letters: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:

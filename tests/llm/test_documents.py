@@ -226,12 +226,46 @@ def test_every_part_keeps_a_piece():
     assert all(np.bincount(index.item, index.edits + 1) > index.slack)
 
 
+def test_few_places_of_other_texts_are_compared():
+    """Texts of the same syllables as the items share many pieces with them, but seldom enough in one place."""
+    r = random.Random(8)
+    syllables = "th er on an re he in ed nd ha at en es of or nt ea ti to it st io le is ou ar as de rt ve".split()
+
+    def chatter(size):
+        return " ".join("".join(r.choices(syllables, k=r.randint(1, 5))) for _ in range(size))[:size].encode()
+
+    index = contamination.ItemIndex([(n, chatter(r.randint(80, 400))) for n in range(200)], 0.2)
+    text = np.frombuffer(chatter(300_000), np.uint8)
+    assert sum(len(section) for section, _, _ in index.proposals(text)) < len(text) / 200
+
+
+def test_long_items_are_found_by_one_section():
+    """Copies of items of several sections, with a fifth of their bytes edited at random, evenly or all in one place."""
+    r = random.Random(9)
+    items = [(n, prose(r, 400)[:size].encode()) for n, size in enumerate((255, 257, 300, 511, 513, 900, 1500))]
+    index, texts, begins = contamination.ItemIndex(items, 0.2), [], []
+    for n, item in items:
+        edits = len(item) // 5
+        first = r.randrange(len(item) - edits)
+        for places in (r.sample(range(len(item)), edits), range(4, 5 * edits, 5), range(first, first + edits)):
+            for change in (lambda c: b"#", lambda c: b"", lambda c: c + b"#"):
+                copy = [change(item[k : k + 1]) if k in set(places) else item[k : k + 1] for k in range(len(item))]
+                begins.append((n, sum(map(len, texts)) + 2000, len(b"".join(copy))))
+                texts.append(prose(r, 500)[:2000].encode().ljust(2000) + b"".join(copy))
+    found = list(index.plausible(np.frombuffer(b"".join(texts), np.uint8)))
+    for n, begin, size in begins:
+        assert any(k == n and start <= begin and begin + size <= stop for k, start, stop in found)
+
+
 def test_the_rarest_pieces_are_chosen():
     cost = np.random.default_rng(5).integers(0, 9, (40, 12))
     spare = np.arange(40) % 4
     for row, left, starts in zip(cost, spare, contamination.rarest_pieces(cost, spare), strict=True):
         ways = [(a, 4 + b, 8 + c) for a in range(left + 1) for b in range(a, left + 1) for c in range(b, left + 1)]
         assert tuple(starts) in ways and row[starts].sum() == min(row[list(w)].sum() for w in ways)
+    for row, starts in zip(cost, contamination.rarest_pieces(cost, np.full(40, 7), 2), strict=True):
+        ways = [(a, b) for a in range(8) for b in range(a + 4, 12)]
+        assert tuple(starts) in ways and row[starts].sum() == min(row[list(w)].sum() for w in ways)
 
 
 def test_repeats_to_the_byte(docs, rows, none):
